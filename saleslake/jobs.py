@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslake.operators import analytics, cleansing, layers, marts, quality
+from saleslake.operators import analytics, approx, cleansing, forecast, layers, marts, quality
+from saleslake.plans import incremental, ingest, merge, refresh
+from saleslake.sources import landing_csv
 from saleslake.sources.files import read_source
 from saleslake.sources.tables import Lake
 
@@ -249,3 +251,167 @@ def order_daily_sales(spark: SparkSession, source_dir: str, lake: Lake | None =
 def order_feed_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing and unparseable values per order-feed column."""
     return quality.order_parse_failures(order_feed(spark, source_dir))
+
+
+# --- Refresh plans -----------------------------------------------------------
+
+
+def load_bronze_sales(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Stamp landed rows and replace ``bronze_sales``; return the stored table."""
+    lake = _lake(spark, lake)
+    refresh.load_bronze(lake, landing(spark, source_dir))
+    return lake.read(refresh.BRONZE)
+
+
+def build_silver_sales(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Load Bronze, then build, check and store ``silver_sales``; return it."""
+    lake = _lake(spark, lake)
+    refresh.load_bronze(lake, landing(spark, source_dir))
+    refresh.build_silver(lake)
+    return lake.read(refresh.SILVER)
+
+
+def build_gold_tables(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Build Bronze and Silver, then the three Gold tables; their row counts."""
+    lake = _lake(spark, lake)
+    refresh.load_bronze(lake, landing(spark, source_dir))
+    refresh.build_silver(lake)
+    return refresh.report_frame(spark, refresh.build_gold(lake), with_columns=False)
+
+
+def refresh_all_layers(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Rebuild all five layer tables in order; their row and column counts."""
+    lake = _lake(spark, lake)
+    return refresh.report_frame(spark, refresh.refresh(lake, landing(spark, source_dir)))
+
+
+def layer_row_counts(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Refresh, then count rows and columns of each stored layer table."""
+    lake = _lake(spark, lake)
+    refresh.refresh(lake, landing(spark, source_dir))
+    return quality.table_counts({name: lake.read(name) for name in refresh.LAYER_TABLES})
+
+
+def run_sql_analyses(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Refresh, then run and store the ten analyses; their row counts."""
+    lake = _lake(spark, lake)
+    refresh.refresh(lake, landing(spark, source_dir))
+    results = refresh.run_analyses(lake)
+    return refresh.report_frame(spark, results, with_columns=False).withColumnRenamed("table_name", "analysis_name")
+
+
+def order_model_refresh(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Store Bronze, Silver and daily Gold of the order model; their row counts."""
+    lake = _lake(spark, lake)
+    return refresh.report_frame(spark, refresh.refresh_orders(lake, order_feed(spark, source_dir)), with_columns=False)
+
+
+# --- Landing CSV exports -----------------------------------------------------
+
+
+def landing_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The landing exports, one physical line per row."""
+    return read_source(spark, source_dir, "landing_files")
+
+
+def ingest_csv_to_bronze(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Parse the exports by header into Bronze (quarantining bad lines); return Bronze."""
+    lake = _lake(spark, lake)
+    ingest.ingest_landing(lake, landing_lines(spark, source_dir))
+    return lake.read(refresh.BRONZE)
+
+
+def landing_bad_lines(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Ingest the exports and return the quarantined lines and their problem."""
+    lake = _lake(spark, lake)
+    ingest.ingest_landing(lake, landing_lines(spark, source_dir))
+    return lake.read(ingest.LANDING_QUARANTINE).select("file_name", "line_no", "problem")
+
+
+def infer_landing_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Column names and inferred types of the exports."""
+    return landing_csv.infer_schema(landing_lines(spark, source_dir))
+
+
+# --- Corrections, quarantine, schema evolution --------------------------------
+
+
+def amendments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The change feed of corrected transactions."""
+    return read_source(spark, source_dir, "txn_amendments")
+
+
+def upsert_silver_amendments(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Merge landed rows and amendments into ``silver_sales_current``: latest wins."""
+    lake = _lake(spark, lake)
+    merge.merge_versions(lake, merge.landed_versions(landing(spark, source_dir)))
+    merge.merge_versions(lake, merge.amendment_versions(amendments(spark, source_dir)))
+    return merge.read_current(lake).orderBy("transaction_id")
+
+
+def overwrite_with_schema_merge(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Store landed rows, then overwrite them with the amendment rows while
+    keeping the stored columns; return the table as read back."""
+    lake = _lake(spark, lake)
+    lake.overwrite(landing(spark, source_dir), "sales_history")
+    lake.overwrite_merging_schema(amendments(spark, source_dir), "sales_history")
+    return lake.read("sales_history")
+
+
+def quarantine_invalid_rows(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Write valid rows to Silver and failing rows, with reasons, to the quarantine."""
+    lake = _lake(spark, lake)
+    valid, invalid = cleansing.split_valid_invalid(landing(spark, source_dir))
+    refresh.write_observed(lake, invalid, "silver_quarantine")
+    refresh.write_observed(lake, layers.silver_from_landing(valid), refresh.SILVER)
+    return lake.read("silver_quarantine")
+
+
+# --- Incremental refreshes -----------------------------------------------------
+
+
+def gold_daily_incremental(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Daily Gold from rows landed before 2026-01-01, then the later rows as one
+    batch rewriting only the dates they touch; the final table by date."""
+    lake = _lake(spark, lake)
+    out = incremental.gold_daily_from_batches(lake, landing(spark, source_dir))
+    return out.orderBy(F.col("transaction_date").asc_nulls_first())
+
+
+def daily_incremental_refresh(
+    spark: SparkSession, source_dir: str, lake: Lake | None = None, last_days: int = 3
+) -> DataFrame:
+    """Incremental runs in landing-day order: one backfill run for all days but
+    the last ``last_days``, then one run per remaining day, then a rerun of
+    the last day (which must change nothing); the five tables' counts."""
+    lake = _lake(spark, lake)
+    rows = landing(spark, source_dir)
+    days = incremental.landing_days(rows)
+    head, tail = days[:-last_days], days[-last_days:]
+    if head:
+        incremental.refresh_landing_days(lake, rows, head)
+    for day in tail:
+        incremental.refresh_landing_days(lake, rows, [day])
+    if tail:
+        incremental.refresh_landing_days(lake, rows, [tail[-1]])
+    return quality.table_counts(incremental.layer_tables(lake))
+
+
+# --- Estimates and forecasts ----------------------------------------------------
+
+
+def approx_daily_unique_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct customers per date (within 5%)."""
+    return approx.approx_daily_unique_customers(landing(spark, source_dir)).orderBy(
+        F.col("transaction_date").asc_nulls_first()
+    )
+
+
+def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile of gross per category."""
+    return approx.approx_amount_quantiles(landing(spark, source_dir))
+
+
+def daily_sales_forecast(spark: SparkSession, source_dir: str, horizon: int = 28) -> DataFrame:
+    """Gross and net forecast for the days after the daily sales history."""
+    return forecast.daily_forecast(marts.daily_sales(silver(spark, source_dir)), horizon)

@@ -63,12 +63,14 @@ def to_silver(
     bronze: DataFrame,
     cuts: Sequence[float] = DEFAULT_TIER_CUTS,
     at: dt.datetime | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Derive Silver from Bronze: 21 ordered columns, one row per Bronze row.
 
     No row is dropped, merged or filtered by status; text is copied as is.
     ``transaction_month`` is the full transaction date (not truncated).
-    ``unit_price``, ``source_file`` and ``landed_at`` are not kept.
+    ``unit_price``, ``source_file`` and ``landed_at`` are not kept; columns
+    named in ``carry`` (such as a storage partition key) follow at the end.
     """
     enriched = with_net_sales(bronze).withColumns(
         {
@@ -78,7 +80,7 @@ def to_silver(
             "transformed_timestamp": _run_time(at),
         }
     )
-    return enriched.select(*SILVER_COLUMNS)
+    return enriched.select(*SILVER_COLUMNS, *carry)
 
 
 def silver_from_landing(landing: DataFrame, cuts: Sequence[float] = DEFAULT_TIER_CUTS) -> DataFrame:
