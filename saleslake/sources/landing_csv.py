@@ -60,12 +60,26 @@ def with_headers(lines: DataFrame) -> DataFrame:
     return lines.join(headers, "file_name")
 
 
+def file_lines(files: DataFrame) -> DataFrame:
+    """Lines of whole files given as ``(file_name, content)`` rows, each with
+    its header; a file's lines never leave the task that read the file."""
+    parts = F.split(F.col("content"), "\n")
+    return files.select(
+        "file_name",
+        clean_line(F.element_at(parts, 1)).alias("header"),
+        F.lit(1).alias("header_line_no"),
+        F.posexplode(parts).alias("pos", "line"),
+    ).select("file_name", (F.col("pos") + 1).alias("line_no"), "line", "header", "header_line_no")
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Data lines only: not the header, not blank, not a repeated header.
 
-    Adds ``text`` (the cleaned line), ``fields`` and ``header_fields``.
+    ``lines`` carries ``header`` and ``header_line_no`` (see ``with_headers``
+    and ``file_lines``). Adds ``text`` (the cleaned line), ``fields`` and
+    ``header_fields``.
     """
-    joined = with_headers(lines).withColumn("text", clean_line(F.col("line")))
+    joined = lines.withColumn("text", clean_line(F.col("line")))
     data = joined.filter(
         (F.col("line_no") != F.col("header_line_no"))
         & (F.trim(F.col("text")) != "")
@@ -91,9 +105,13 @@ def parse_exports(lines: DataFrame, at: dt.datetime | None = None) -> DataFrame:
     ``source_file``, ``ingestion_timestamp`` (one value per run) and
     ``processing_date``. Missing trailing fields are NULL; extra fields are
     ignored; repeated data lines are kept."""
+    return bronze_rows(data_lines(with_headers(lines)), at)
+
+
+def bronze_rows(data: DataFrame, at: dt.datetime | None = None) -> DataFrame:
+    """Typed Bronze rows of data lines (as ``data_lines`` returns them)."""
     types = _column_types()
     stamp = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
-    data = data_lines(lines)
     return data.select(
         *[_typed(_field(c), types[c]).cast(types[c]).alias(c) for c in LANDING_EXPORT_COLUMNS],
         F.col("file_name").alias("source_file"),
@@ -109,8 +127,12 @@ def bad_lines(lines: DataFrame, typed_columns: Sequence[str] = TYPED_EXPORT_COLU
     """Data lines with a problem: ``field_count`` when the number of fields
     differs from the header's, else ``bad_value`` when a non-empty field
     fails its column's type. Carries the line text for quarantine."""
+    return problem_lines(data_lines(with_headers(lines)), typed_columns)
+
+
+def problem_lines(data: DataFrame, typed_columns: Sequence[str] = TYPED_EXPORT_COLUMNS) -> DataFrame:
+    """Problem lines among data lines (as ``data_lines`` returns them)."""
     types = _column_types()
-    data = data_lines(lines)
     failed = [
         (_field(c) != "") & _typed(_field(c), types[c]).isNull() for c in typed_columns
     ]
@@ -155,7 +177,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     values that parse as the most specific type most of them fit, which tells
     a dirty column from a text column.
     """
-    data = data_lines(lines)
+    data = data_lines(with_headers(lines))
     cells = data.select(
         "file_name",
         F.posexplode("fields").alias("pos", "value"),
