@@ -11,9 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field of a comma-separated line: a quoted field with doubled inner
-# quotes, or any run of characters without a comma (which keeps a bare
-# trailing inch mark such as  Display 27"  intact).
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# quotes, a quoted field left open until the end of a truncated line, or any
+# run of characters without a comma (which keeps a bare trailing inch mark
+# such as  Display 27"  intact).
+_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|"(?:[^"]|"")*$|[^,]*)'
 
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 _ISO_DATE_WITH_TIME = r"^(\d{4}-\d{2}-\d{2})(?:[ T].*)?$"
@@ -35,8 +36,8 @@ def csv_fields(line: Column | str) -> Column:
     return F.transform(
         raw,
         lambda f: F.when(
-            f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-            F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'),
+            f.startswith('"'),
+            F.regexp_replace(F.regexp_extract(f, r'^"((?:[^"]|"")*)"?$', 1), '""', '"'),
         ).otherwise(f),
     )
 
