@@ -2,12 +2,14 @@
 
 Two layouts serve two cadences:
 
-* ``gold_daily_from_batches``: Silver and daily Gold are partitioned by
-  ``transaction_date``. A batch is appended to Silver; the dates it touches
-  are recomputed from all Silver rows of those dates (reading only those
-  partitions, so distinct customer counts stay exact) and written with
-  dynamic partition overwrite, which replaces exactly those dates.
-* ``refresh_landing_days``: Bronze and Silver are stored in one folder per
+* ``gold_daily_from_batches``: Silver is partitioned by sale month, with
+  files clustered by date so Parquet row-group statistics prune further.
+  A batch is appended to Silver; the dates it touches are recomputed from all
+  Silver rows of those dates (reading only their months, so distinct customer
+  counts stay exact). Daily Gold is a small table (one row per date): it is
+  rewritten copy-on-write, carrying every untouched date's stored row over
+  unchanged and replacing only the touched dates.
+* ``refresh_landing_days``: Bronze and Silver are stored in one partition per
   landing day, so rerunning a day replaces its rows instead of adding them
   twice. Gold rows of the touched dates, categories and seller-region pairs
   are recomputed from Silver; untouched Gold rows are carried over as stored.
@@ -40,6 +42,9 @@ GOLD_TABLES = {
     GOLD_SALESPERSON: (["sales_person", "region"], marts.salesperson_summary, GOLD_SALESPERSON_COLUMNS),
 }
 
+# Storage partition of date-keyed Silver: the first day of the sale month.
+SALE_MONTH = "sale_month"
+
 
 def landing_day(ts: Column | str = "landed_at") -> Column:
     """The UTC calendar day of an instant, independent of the session zone."""
@@ -47,6 +52,11 @@ def landing_day(ts: Column | str = "landed_at") -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
 
 
+def sale_month(date: Column | str = "transaction_date") -> Column:
+    c = F.col(date) if isinstance(date, str) else date
+    return F.trunc(c, "month")
+
+
 def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     cond = left[keys[0]].eqNullSafe(right[keys[0]])
     for k in keys[1:]:
@@ -54,26 +64,60 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> C
     return cond
 
 
+def replace_rows(lake: Lake, table: str, keys: Sequence[str], columns: Sequence[str], recomputed: DataFrame) -> None:
+    """Copy-on-write of a small keyed table: rows whose key ``recomputed``
+    carries are replaced, every other stored row is carried over as is.
+
+    The new table is staged in the shared folder before it replaces the old
+    one, because it is built from the old one.
+    """
+    recomputed = recomputed.select(*columns)
+    if lake.exists(table):
+        old = lake.read(table).select(*columns)
+        touched = recomputed.select(*keys)
+        kept = old.join(touched, _null_safe_keys(old, touched, keys), "left_anti")
+        result = kept.unionByName(recomputed)
+    else:
+        result = recomputed
+    staging = f"_staging/{table}-{uuid.uuid4().hex}"
+    lake.overwrite(result, staging)
+    lake.overwrite(lake.read(staging), table)
+
+
 # --- A batch after a cutoff -----------------------------------------------------
 
 
-def _append_by_date(lake: Lake, silver: DataFrame) -> None:
-    # The rebalance hint lets adaptive execution split a hot date over several
-    # tasks while keeping the number of files per date small.
-    silver.hint("rebalance", "transaction_date").write.mode("append").partitionBy("transaction_date").parquet(
-        lake.path(SILVER)
-    )
+def append_by_month(lake: Lake, silver: DataFrame, table: str = SILVER, extra_partitions: Sequence[str] = ()) -> None:
+    """Append Silver rows into sale-month partitions, clustered by date."""
+    rows = silver.withColumn(SALE_MONTH, sale_month("transaction_date"))
+    parts = [SALE_MONTH, *extra_partitions]
+    # Rebalancing lets adaptive execution split a hot month over several tasks;
+    # sorting by date inside each task keeps row-group date ranges narrow.
+    rows = rows.hint("rebalance", SALE_MONTH).sortWithinPartitions(SALE_MONTH, "transaction_date")
+    if extra_partitions:
+        lake.overwrite_partitions(rows, table, parts)
+    else:
+        rows.write.mode("append").partitionBy(*parts).parquet(lake.path(table))
+
+
+def silver_rows_of_dates(lake: Lake, touched_dates: DataFrame, table: str = SILVER) -> DataFrame:
+    """Every stored Silver row of the dates in ``touched_dates`` (column ``d``),
+    reading only the sale months those dates fall in."""
+    months = [r.m for r in touched_dates.select(sale_month("d").alias("m")).distinct().collect()]
+    silver = lake.read(table)
+    in_months = F.col(SALE_MONTH).isin([m for m in months if m is not None])
+    if None in months:
+        in_months = in_months | F.col(SALE_MONTH).isNull()
+    silver = silver.filter(in_months)
+    return silver.join(touched_dates, silver["transaction_date"].eqNullSafe(touched_dates["d"]), "left_semi")
 
 
 def apply_daily_batch(lake: Lake, batch_silver: DataFrame) -> None:
-    """Append Silver rows and rewrite the daily Gold partitions of their dates."""
-    _append_by_date(lake, batch_silver)
+    """Append Silver rows and replace the daily Gold rows of their dates."""
+    append_by_month(lake, batch_silver)
     touched = batch_silver.select(F.col("transaction_date").alias("d")).distinct()
-    silver = lake.read(SILVER)
-    rows = silver.join(touched, silver["transaction_date"].eqNullSafe(touched["d"]), "left_semi")
-    lake.overwrite_partitions(
-        marts.daily_sales(rows).hint("rebalance", "transaction_date"), GOLD_DAILY, ["transaction_date"]
-    )
+    recomputed = marts.daily_sales(silver_rows_of_dates(lake, touched))
+    replace_rows(lake, GOLD_DAILY, ["transaction_date"], GOLD_DAILY_COLUMNS, recomputed)
 
 
 def read_daily(lake: Lake) -> DataFrame:
@@ -82,14 +126,10 @@ def read_daily(lake: Lake) -> DataFrame:
 
 def gold_daily_from_batches(lake: Lake, landing: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Daily Gold from rows landed before ``cutoff``, then the rows landed at
-    or after it applied as one batch that rewrites only the dates it touches."""
+    or after it applied as one batch that replaces only the dates it touches."""
     cut = F.lit(cutoff).cast("timestamp")
-    _append_by_date(lake, layers.silver_from_landing(landing.filter(F.col("landed_at") < cut)))
-    lake.overwrite(
-        marts.daily_sales(lake.read(SILVER)).hint("rebalance", "transaction_date"),
-        GOLD_DAILY,
-        partition_by=["transaction_date"],
-    )
+    append_by_month(lake, layers.silver_from_landing(landing.filter(F.col("landed_at") < cut)))
+    lake.overwrite(marts.daily_sales(lake.read(SILVER)), GOLD_DAILY)
     apply_daily_batch(lake, layers.silver_from_landing(landing.filter(F.col("landed_at") >= cut)))
     return read_daily(lake)
 
@@ -98,13 +138,8 @@ def gold_daily_from_batches(lake: Lake, landing: DataFrame, cutoff: dt.datetime
 
 
 def read_layer(lake: Lake, name: str) -> DataFrame:
-    """A day-foldered layer table with exactly its own columns."""
-    return lake.spark.read.option("recursiveFileLookup", "true").parquet(lake.path(name))
-
-
-def _read_days(lake: Lake, name: str, days: Sequence[dt.date]) -> DataFrame:
-    paths = [lake.path(f"{name}/landed_day={d.isoformat()}") for d in days]
-    return lake.spark.read.parquet(*paths)
+    """A day-partitioned layer table with exactly its own columns."""
+    return lake.read(name).drop("landed_day")
 
 
 def refresh_landing_days(
@@ -112,33 +147,24 @@ def refresh_landing_days(
 ) -> None:
     """One incremental run for the landing days ``days``.
 
-    Bronze and Silver get (or, on a rerun, replace) those days' rows. Gold
-    rows whose key the days' rows carry are recomputed from every Silver row
-    of that key; other Gold rows stay as stored.
+    Bronze and Silver get (or, on a rerun, replace) those days' rows, both
+    stamped with the run's one time. Gold rows whose key the days' rows carry
+    are recomputed from every Silver row of that key; other Gold rows stay as
+    stored. The stored Silver is listed and read once per run.
     """
     days = sorted(set(days))
+    at = at or dt.datetime.now(dt.timezone.utc)
     rows = landing.filter(landing_day("landed_at").isin(days)).withColumn("landed_day", landing_day("landed_at"))
-    lake.overwrite_partitions(layers.to_bronze(rows, at).hint("rebalance", "landed_day"), BRONZE, ["landed_day"])
-
-    day_bronze = _read_days(lake, BRONZE, days).withColumn("landed_day", landing_day("landed_at"))
-    day_silver = layers.to_silver(day_bronze, at=at, carry=["landed_day"])
+    bronze = layers.to_bronze(rows, at)
+    lake.overwrite_partitions(bronze.hint("rebalance", "landed_day"), BRONZE, ["landed_day"])
+    day_silver = layers.to_silver(bronze, at=at, carry=["landed_day"])
     lake.overwrite_partitions(day_silver.hint("rebalance", "landed_day"), SILVER, ["landed_day"])
 
     silver = read_layer(lake, SILVER)
-    new_silver = _read_days(lake, SILVER, days)
     for table, (keys, build, columns) in GOLD_TABLES.items():
-        touched = new_silver.select(*keys).distinct()
+        touched = day_silver.select(*keys).distinct()
         recomputed = build(silver.join(touched, _null_safe_keys(silver, touched, keys), "left_semi"))
-        if lake.exists(table):
-            old = lake.read(table)
-            kept = old.join(touched, _null_safe_keys(old, touched, keys), "left_anti")
-            result = kept.select(*columns).unionByName(recomputed.select(*columns))
-        else:
-            result = recomputed.select(*columns)
-        # Stage first: the new table is built from the old one.
-        staging = f"_staging/{table}-{uuid.uuid4().hex}"
-        lake.overwrite(result, staging)
-        lake.overwrite(lake.read(staging), table)
+        replace_rows(lake, table, keys, columns, recomputed)
 
 
 def landing_days(landing: DataFrame) -> list[dt.date]:
@@ -147,12 +173,8 @@ def landing_days(landing: DataFrame) -> list[dt.date]:
 
 
 def layer_tables(lake: Lake) -> dict[str, DataFrame]:
-    """The five layer tables as a day-foldered refresh stores them."""
+    """The five layer tables as a day-partitioned refresh stores them."""
     return {
         name: read_layer(lake, name) if name in (BRONZE, SILVER) else lake.read(name).select(*GOLD_TABLES[name][2])
         for name in LAYER_TABLES
     }
-
-
-def silver_columns() -> list[str]:
-    return list(SILVER_COLUMNS)

@@ -79,17 +79,17 @@ def merge_versions(lake: Lake, versions: DataFrame, buckets: int = DEFAULT_BUCKE
     and overwritten by the same job.
     """
     incoming = latest_versions(versions).withColumn("id_bucket", _bucket(buckets))
-    if lake.exists(name):
-        touched = [r.id_bucket for r in incoming.select("id_bucket").distinct().collect()]
-        current = lake.read(name).filter(F.col("id_bucket").isin(touched))
-        # Older tables may predate a column (such as channel); pad it as NULL.
-        for c in incoming.columns:
-            if c not in current.columns:
-                current = current.withColumn(c, F.lit(None).cast(incoming.schema[c].dataType))
-        both = current.select(*incoming.columns).unionByName(incoming)
-        merged = latest_per_key(both, "transaction_id", _version_order())
-    else:
-        merged = incoming
+    if not lake.exists(name):
+        lake.overwrite(incoming, name, partition_by=["id_bucket"])
+        return
+    touched = [r.id_bucket for r in incoming.select("id_bucket").distinct().collect()]
+    current = lake.read(name).filter(F.col("id_bucket").isin(touched))
+    # Older tables may predate a column (such as channel); pad it as NULL.
+    for c in incoming.columns:
+        if c not in current.columns:
+            current = current.withColumn(c, F.lit(None).cast(incoming.schema[c].dataType))
+    both = current.select(*incoming.columns).unionByName(incoming)
+    merged = latest_per_key(both, "transaction_id", _version_order())
     staging = f"_staging/{name}-{uuid.uuid4().hex}"
     lake.overwrite(merged.select(*incoming.columns), staging, partition_by=["id_bucket"])
     lake.overwrite_partitions(lake.read(staging), name, ["id_bucket"])

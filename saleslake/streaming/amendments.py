@@ -39,7 +39,11 @@ def start_amendments_upsert(
     versions = merge.landed_versions(read(landing_dir, landing_schema)).unionByName(
         merge.amendment_versions(read(amendments_dir, amendments_schema))
     )
-    writer = versions.writeStream.foreachBatch(lambda df, i: merge.merge_versions(lake, df)).option(
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            merge.merge_versions(lake, batch)
+
+    writer = versions.writeStream.foreachBatch(apply).option(
         "checkpointLocation", checkpoint_dir
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -1,11 +1,12 @@
 """Keep daily Gold current while landed transactions stream in.
 
-Each micro-batch appends its Silver rows into partitions keyed by
-(transaction_date, batch_id) and then recomputes the daily Gold rows of the
-dates it touched from every Silver row of those dates, so late rows update
-their date and distinct customer counts stay exact. Both writes replace
-partitions named by the batch, so a batch replayed after a failure rewrites
-the same files instead of adding rows twice.
+Each micro-batch writes its Silver rows into partitions keyed by (sale
+month, batch id) and then recomputes the daily Gold rows of the dates it
+touched from every Silver row of those dates (reading only their months),
+so late rows update their date and distinct customer counts stay exact.
+The Silver write replaces partitions named by the batch and the Gold rewrite
+is a pure function of Silver, so a batch replayed after a failure leaves the
+same tables instead of adding rows twice.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from saleslake.operators import layers, marts
+from saleslake.plans import incremental
 from saleslake.schemas import GOLD_DAILY_COLUMNS
 from saleslake.sources.tables import Lake
 
@@ -26,11 +28,10 @@ GOLD_DAILY = "gold_daily_sales"
 def apply_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     """Fold one batch of landed rows into Silver and daily Gold."""
     silver = layers.silver_from_landing(batch).withColumn("batch_id", F.lit(batch_id))
-    lake.overwrite_partitions(silver, SILVER_STREAM, ["transaction_date", "batch_id"])
+    incremental.append_by_month(lake, silver, SILVER_STREAM, extra_partitions=["batch_id"])
     touched = silver.select(F.col("transaction_date").alias("d")).distinct()
-    stored = lake.read(SILVER_STREAM)
-    rows = stored.join(touched, stored["transaction_date"].eqNullSafe(touched["d"]), "left_semi")
-    lake.overwrite_partitions(marts.daily_sales(rows), GOLD_DAILY, ["transaction_date"])
+    recomputed = marts.daily_sales(incremental.silver_rows_of_dates(lake, touched, SILVER_STREAM))
+    incremental.replace_rows(lake, GOLD_DAILY, ["transaction_date"], GOLD_DAILY_COLUMNS, recomputed)
 
 
 def start_daily_sales(
@@ -47,7 +48,11 @@ def start_daily_sales(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing_dir)
-    writer = stream.writeStream.foreachBatch(lambda df, i: apply_batch(lake, df, i)).option(
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            apply_batch(lake, batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(apply).option(
         "checkpointLocation", checkpoint_dir
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

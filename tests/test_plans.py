@@ -116,21 +116,22 @@ def test_incremental_daily_equals_full(spark, request, which):
     assert _same(inc, full)
 
 
-def test_incremental_rewrites_only_touched_dates(spark, small):
+def test_incremental_replaces_only_touched_dates(spark, small):
     lake = Lake.fresh(spark)
     land = spark.read.parquet(f"{small}/txn_landing.parquet")
     cut = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
     before = layers.silver_from_landing(land.filter(F.col("landed_at") < F.lit(cut)))
-    incremental._append_by_date(lake, before)
-    lake.overwrite(marts.daily_sales(lake.read(refresh.SILVER)), refresh.GOLD_DAILY, partition_by=["transaction_date"])
-    files_before = {r[0] for r in lake.read(refresh.GOLD_DAILY).select(F.input_file_name()).collect()}
+    incremental.append_by_month(lake, before)
+    lake.overwrite(marts.daily_sales(lake.read(refresh.SILVER)), refresh.GOLD_DAILY)
+    old = {r.transaction_date: r for r in incremental.read_daily(lake).collect()}
     after = layers.silver_from_landing(land.filter(F.col("landed_at") >= F.lit(cut)))
     incremental.apply_daily_batch(lake, after)
     touched = {r[0] for r in after.select("transaction_date").distinct().collect()}
-    stored = lake.read(refresh.GOLD_DAILY).select("transaction_date", F.input_file_name().alias("f")).collect()
-    for r in stored:
-        if r.transaction_date not in touched:
-            assert r.f in files_before
+    new = {r.transaction_date: r for r in incremental.read_daily(lake).collect()}
+    assert touched and set(old) - touched
+    for d, row in old.items():
+        if d not in touched:
+            assert new[d] == row
 
 
 def test_daily_refresh_equals_full_refresh(spark, small):
