@@ -23,16 +23,17 @@ class SchemaConflictError(ValueError):
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the session names in ``spark.checkpoint.dir``.
 
-    Falls back to the folder set with ``SparkContext.setCheckpointDir``.
+    Falls back to the folder set with ``SparkContext.setCheckpointDir`` and
+    then to the session's table warehouse, the other folder a cluster keeps
+    on shared storage.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(or pass an explicit root) before writing layer tables"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to shared storage before writing layer tables")
     return root.rstrip("/")
 
 
