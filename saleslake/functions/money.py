@@ -55,7 +55,12 @@ def half_up_mean(total: Column | str, count: Column | str, scale: int = 2) -> Co
 
 
 def safe_pct(part: Column | str, whole: Column | str, scale: int = 2) -> Column:
-    """part × 100 ÷ whole, rounded half up; NULL for a NULL or zero whole."""
-    whole_c = _col(whole)
-    pct = F.try_divide(_col(part) * F.lit(100), F.when(whole_c != 0, whole_c))
+    """part × 100 ÷ whole, rounded half up; NULL for a NULL or zero whole.
+
+    Both sides are taken as decimals (counts and cent amounts fit), so the
+    quotient keeps 14 fractional digits before the single rounding step.
+    """
+    part_d = _col(part).cast("decimal(20,2)")
+    whole_d = _col(whole).cast("decimal(20,2)")
+    pct = F.try_divide(part_d * F.lit(100), F.when(whole_d != 0, whole_d))
     return F.round(pct, scale).cast(AMOUNT_TYPE)

@@ -5,9 +5,10 @@ its header; fields are matched to columns by header name, so files that add
 a column (such as ``channel``) or reorder columns parse the same way.
 
 Everything runs as column expressions: lines are split with a quoting-aware
-regular expression and typed with strict parsers. The only shuffle is the
-small per-file header lookup (one row per file), which adaptive execution
-broadcasts when it is small and joins by file otherwise. A file is never
+regular expression and typed with strict parsers. The only exchange is the
+per-file header lookup (line 1 of each file, one small row per file), which
+adaptive execution broadcasts when it is small; otherwise it becomes a join by
+file whose skewed partitions adaptive execution splits. A file is never
 gathered into one task, so a huge export parallelises like any other input.
 """
 
@@ -51,11 +52,13 @@ def clean_line(line: Column) -> Column:
 def with_headers(lines: DataFrame) -> DataFrame:
     """Each line with its file's cleaned header text and header line number.
 
-    The header is the line with the smallest ``line_no`` of its file.
+    Line numbers are 1-based, so a file's header is its line 1: a filter the
+    Parquet scan applies, with no aggregation over the lines.
     """
-    headers = lines.groupBy("file_name").agg(
-        F.min_by(clean_line(F.col("line")), F.col("line_no")).alias("header"),
-        F.min("line_no").alias("header_line_no"),
+    headers = lines.filter(F.col("line_no") == 1).select(
+        "file_name",
+        clean_line(F.col("line")).alias("header"),
+        F.lit(1).alias("header_line_no"),
     )
     return lines.join(headers, "file_name")
 
