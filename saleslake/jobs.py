@@ -415,3 +415,22 @@ def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_sales_forecast(spark: SparkSession, source_dir: str, horizon: int = 28) -> DataFrame:
     """Gross and net forecast for the days after the daily sales history."""
     return forecast.daily_forecast(marts.daily_sales(silver(spark, source_dir)), horizon)
+
+
+# --- Operational profiles --------------------------------------------------------
+
+
+def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landing day (UTC), how late its rows arrive after their sale date."""
+    return quality.late_arrival_profile(landing(spark, source_dir), incremental.landing_day("landed_at"))
+
+
+def amendment_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sale date, totals of deduplicated landed rows against the totals
+    after the amendment feed is applied (latest version wins)."""
+    rows = landing(spark, source_dir)
+    before = layers.with_net_sales(cleansing.dedupe_latest_delivery(rows))
+    after = merge.latest_versions(
+        merge.landed_versions(rows).unionByName(merge.amendment_versions(amendments(spark, source_dir)))
+    )
+    return analytics.daily_change(before, after)

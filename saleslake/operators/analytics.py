@@ -275,3 +275,39 @@ def kpi_summary(silver: DataFrame, limit: int = 3) -> DataFrame:
         .orderBy(F.col("net_sales").desc_nulls_last(), F.col("metric_category").asc_nulls_last())
         .limit(limit)
     )
+
+
+def daily_change(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Daily gross, net and transaction totals of two versions of Silver side
+    by side, with the change; dates present in either version appear.
+
+    Both inputs need ``transaction_date``, ``transaction_id``, ``total_amount``
+    and ``net_sales_amount``; each is aggregated to one row per date before
+    the join, so the join is between two small daily tables.
+    """
+
+    def daily(df: DataFrame, tag: str) -> DataFrame:
+        return df.groupBy(F.col("transaction_date").alias("d")).agg(
+            F.count("transaction_id").alias(f"transactions_{tag}"),
+            _sum_money("total_amount").alias(f"total_sales_{tag}"),
+            _sum_money("net_sales_amount").alias(f"net_sales_{tag}"),
+        )
+
+    b, a = daily(before, "before"), daily(after, "after")
+    joined = b.join(a, b["d"].eqNullSafe(a["d"]), "full_outer")
+    zero = F.lit(0).cast(AMOUNT_TYPE)
+    return joined.select(
+        F.coalesce(b["d"], a["d"]).alias("transaction_date"),
+        F.coalesce("transactions_before", F.lit(0)).alias("transactions_before"),
+        F.coalesce("transactions_after", F.lit(0)).alias("transactions_after"),
+        "total_sales_before",
+        "total_sales_after",
+        (F.coalesce("total_sales_after", zero) - F.coalesce("total_sales_before", zero)).cast(AMOUNT_TYPE).alias(
+            "total_sales_change"
+        ),
+        "net_sales_before",
+        "net_sales_after",
+        (F.coalesce("net_sales_after", zero) - F.coalesce("net_sales_before", zero)).cast(AMOUNT_TYPE).alias(
+            "net_sales_change"
+        ),
+    ).orderBy(F.col("transaction_date").asc_nulls_first())

@@ -294,3 +294,39 @@ def order_parse_failures(bronze_orders: DataFrame) -> DataFrame:
         ]
     )
     return row.select(F.posexplode(stats)).orderBy("pos").select("col.*")
+
+
+# Lateness buckets: (label, smallest lag in days, largest lag in days or None).
+LATENESS_BUCKETS = (
+    ("same_day", 0, 0),
+    ("next_day", 1, 1),
+    ("days_2_7", 2, 7),
+    ("days_8_30", 8, 30),
+    ("over_30", 31, None),
+)
+
+
+def late_arrival_profile(landing: DataFrame, landed_day: Column) -> DataFrame:
+    """Per landing day: rows, rows by how many days after the sale they
+    arrived, rows without a sale date, rows dated after their arrival, and the
+    largest lag. ``landed_day`` is the arrival day expression.
+
+    Sizes the window of sale dates an incremental or streaming refresh of one
+    landing day has to revisit.
+    """
+    lag = F.datediff(landed_day, F.col("transaction_date"))
+    counts = []
+    for label, low, high in LATENESS_BUCKETS:
+        cond = lag >= low if high is None else lag.between(low, high)
+        counts.append(F.count_if(cond).alias(label))
+    return (
+        landing.groupBy(landed_day.alias("landing_day"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            *counts,
+            F.count_if(F.col("transaction_date").isNull()).alias("no_sale_date"),
+            F.count_if(lag < 0).alias("dated_after_arrival"),
+            F.max(lag).alias("max_lag_days"),
+        )
+        .orderBy("landing_day")
+    )

@@ -8,6 +8,7 @@ NULL), so nothing that arrived is lost.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame
 
@@ -17,10 +18,13 @@ from saleslake.sources.tables import Lake
 
 LANDING_QUARANTINE = "landing_quarantine"
 
+log = logging.getLogger(__name__)
+
 
 def ingest_landing(lake: Lake, lines: DataFrame, at: dt.datetime | None = None) -> tuple[WriteResult, WriteResult]:
     """Parse the exports into Bronze (adding new columns such as ``channel``
     to the stored table) and write the problem lines to the quarantine."""
     quarantine = write_observed(lake, landing_csv.bad_lines(lines), LANDING_QUARANTINE)
     bronze = write_observed(lake, landing_csv.parse_exports(lines, at), BRONZE, merge_schema=True)
+    log.info("ingest: %d Bronze rows, %d quarantined lines", bronze.row_count, quarantine.row_count)
     return bronze, quarantine

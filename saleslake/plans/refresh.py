@@ -79,7 +79,9 @@ def _null_metrics(columns: Sequence[str], prefix: str = "null:") -> dict[str, Co
 def load_bronze(lake: Lake, landing: DataFrame, at: dt.datetime | None = None) -> WriteResult:
     """Stamp landed rows and replace Bronze, keeping columns it already has."""
     bronze = layers.to_bronze(landing, at)
-    return write_observed(lake, bronze, BRONZE, _null_metrics(bronze.columns), merge_schema=True)
+    result = write_observed(lake, bronze, BRONZE, _null_metrics(bronze.columns), merge_schema=True)
+    log.info("bronze: %d rows written", result.row_count)
+    return result
 
 
 def build_silver(
