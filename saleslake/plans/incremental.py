@@ -18,7 +18,6 @@ Two layouts serve two cadences:
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -62,9 +61,6 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> C
 def replace_rows(lake: Lake, table: str, keys: Sequence[str], columns: Sequence[str], recomputed: DataFrame) -> None:
     """Copy-on-write of a small keyed table: rows whose key ``recomputed``
     carries are replaced, every other stored row is carried over as is.
-
-    The new table is staged in the shared folder before it replaces the old
-    one, because it is built from the old one.
     """
     recomputed = recomputed.select(*columns)
     if lake.exists(table):
@@ -74,9 +70,7 @@ def replace_rows(lake: Lake, table: str, keys: Sequence[str], columns: Sequence[
         result = kept.unionByName(recomputed)
     else:
         result = recomputed
-    staging = f"_staging/{table}-{uuid.uuid4().hex}"
-    lake.overwrite(result, staging)
-    lake.overwrite(lake.read(staging), table)
+    lake.replace_from_self(result, table)
 
 
 # --- A batch after a cutoff -----------------------------------------------------

@@ -14,8 +14,6 @@ the choice is a ``max`` aggregate that combines map-side.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,9 +88,7 @@ def merge_versions(lake: Lake, versions: DataFrame, buckets: int = DEFAULT_BUCKE
             current = current.withColumn(c, F.lit(None).cast(incoming.schema[c].dataType))
     both = current.select(*incoming.columns).unionByName(incoming)
     merged = latest_per_key(both, "transaction_id", _version_order())
-    staging = f"_staging/{name}-{uuid.uuid4().hex}"
-    lake.overwrite(merged.select(*incoming.columns), staging, partition_by=["id_bucket"])
-    lake.overwrite_partitions(lake.read(staging), name, ["id_bucket"])
+    lake.replace_from_self(merged.select(*incoming.columns), name, ["id_bucket"], partitions_only=True)
 
 
 def read_current(lake: Lake, name: str = CURRENT) -> DataFrame:

@@ -118,6 +118,36 @@ class Lake:
         # overwrite is not a read of the path being replaced.
         self.overwrite(df.select(*cols), name)
 
+    def replace_from_self(
+        self,
+        df: DataFrame,
+        name: str,
+        partition_by: list[str] | None = None,
+        partitions_only: bool = False,
+    ) -> None:
+        """Replace a table (or, with ``partitions_only``, the partitions ``df``
+        holds) with rows computed from the table itself.
+
+        The rows are written to a staging folder first, so the table is never
+        read and overwritten by the same job, and lost executors recompute
+        from the staged copy rather than from a half-replaced table. The
+        staging folder, made by this call, is removed once the table is
+        replaced.
+        """
+        staging = f"_staging/{name}-{uuid.uuid4().hex}"
+        self.overwrite(df, staging, partition_by)
+        staged = self.read(staging)
+        if partitions_only:
+            self.overwrite_partitions(staged, name, partition_by or [])
+        else:
+            self.overwrite(staged, name, partition_by)
+        self._remove(staging)
+
+    def _remove(self, name: str) -> None:
+        jvm = self.spark._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        hpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(hpath, True)
+
     def register_views(self, *names: str) -> None:
         """Expose stored tables to ``spark.sql`` under their own names."""
         for name in names:
