@@ -2,9 +2,9 @@
 
 A linear trend plus a day-of-week effect is fitted per measure over the
 recent history, and projected over the coming days with a normal band from
-the fit's residual spread. All fitting is aggregation over the daily table
-(one row per date, however many transactions), using Spark's regression
-aggregates; nothing is collected to the driver.
+the fit's residual spread. All fitting is window aggregation over the daily
+table (one row per sales day, however many transactions), using Spark's
+regression aggregates; nothing is collected to the driver.
 
 The history ends at the last date inside a dense run of sales (at least
 ``min_days_in_window`` sales days in the ``window_days`` before it), so a
@@ -19,65 +19,55 @@ from pyspark.sql import functions as F
 MEASURES = ("total_sales", "net_sales")
 
 
-def history_end(daily: DataFrame, window_days: int = 28, min_days_in_window: int = 14) -> DataFrame:
-    """One row holding ``end_day`` (days since epoch) of the usable history."""
-    day = F.unix_date("transaction_date")
-    w = Window.orderBy(day).rangeBetween(-(window_days - 1), 0)
-    dense = daily.filter(F.col("transaction_date").isNotNull()).select(
-        day.alias("t"), F.count(F.lit(1)).over(w).alias("n")
-    )
-    return dense.filter(F.col("n") >= min_days_in_window).agg(F.max("t").alias("end_day"))
-
-
 def daily_forecast(
     daily: DataFrame,
     horizon: int = 28,
     history_days: int = 365,
     z: float = 1.96,
+    window_days: int = 28,
+    min_days_in_window: int = 14,
 ) -> DataFrame:
     """Forecast gross and net for the ``horizon`` days after the history.
 
     Columns: forecast_date, days_ahead, and per measure the point forecast
-    and the lower and upper bound of the ``z`` band.
+    and the lower and upper bound of the ``z`` band. The fit runs as window
+    aggregates over the daily rows, which number one per sales day.
     """
-    end = history_end(daily)
-    hist = (
-        daily.filter(F.col("transaction_date").isNotNull())
-        .select(
-            F.unix_date("transaction_date").alias("t"),
-            F.dayofweek("transaction_date").alias("dow"),
-            *[F.col(m).cast("double").alias(m) for m in MEASURES],
-        )
-        .crossJoin(end)
-        .filter((F.col("t") <= F.col("end_day")) & (F.col("t") > F.col("end_day") - history_days))
-    )
-    trend = hist.agg(
-        F.max("end_day").alias("end_day"),
-        *[F.regr_slope(m, "t").alias(f"{m}_b") for m in MEASURES],
-        *[F.regr_intercept(m, "t").alias(f"{m}_a") for m in MEASURES],
+    everything = Window.partitionBy()
+    day = F.unix_date("transaction_date")
+    dated = daily.filter(F.col("transaction_date").isNotNull()).select(
+        day.alias("t"),
+        F.dayofweek("transaction_date").alias("dow"),
+        *[F.col(m).cast("double").alias(m) for m in MEASURES],
     )
-    resid = hist.crossJoin(trend.drop("end_day")).select(
-        "dow", *[(F.col(m) - F.col(f"{m}_a") - F.col(f"{m}_b") * F.col("t")).alias(f"{m}_r") for m in MEASURES]
+    recent = Window.orderBy("t").rangeBetween(-(window_days - 1), 0)
+    dated = dated.withColumn("_dense", F.when(F.count(F.lit(1)).over(recent) >= min_days_in_window, F.col("t")))
+    hist = dated.withColumn("end_day", F.max("_dense").over(everything)).filter(
+        (F.col("t") <= F.col("end_day")) & (F.col("t") > F.col("end_day") - history_days)
     )
-    season = resid.groupBy("dow").agg(*[F.avg(f"{m}_r").alias(f"{m}_s") for m in MEASURES])
-    spread = (
-        resid.join(season, "dow")
-        .agg(*[F.stddev_samp(F.col(f"{m}_r") - F.col(f"{m}_s")).alias(f"{m}_sd") for m in MEASURES])
+    for m in MEASURES:
+        hist = hist.withColumns(
+            {f"{m}_b": F.regr_slope(m, "t").over(everything), f"{m}_a": F.regr_intercept(m, "t").over(everything)}
+        )
+    for m in MEASURES:
+        hist = hist.withColumn(f"{m}_r", F.col(m) - F.col(f"{m}_a") - F.col(f"{m}_b") * F.col("t"))
+    by_dow = Window.partitionBy("dow")
+    for m in MEASURES:
+        hist = hist.withColumn(f"{m}_s", F.avg(f"{m}_r").over(by_dow))
+    for m in MEASURES:
+        hist = hist.withColumn(f"{m}_sd", F.stddev_samp(F.col(f"{m}_r") - F.col(f"{m}_s")).over(everything))
+    season = hist.groupBy("dow").agg(*[F.first(f"{m}_s").alias(f"{m}_s") for m in MEASURES])
+    model = [c for m in MEASURES for c in (f"{m}_a", f"{m}_b", f"{m}_sd")]
+    last = hist.filter(F.col("t") == F.col("end_day")).select("end_day", *model)
+    future = (
+        last.select("*", F.explode(F.sequence(F.col("end_day") + 1, F.col("end_day") + horizon)).alias("t"))
+        .withColumn("forecast_date", F.date_from_unix_date("t"))
+        .withColumn("dow", F.dayofweek("forecast_date"))
+        .join(season, "dow", "left")
     )
-    future = trend.select(
-        "*", F.explode(F.sequence(F.col("end_day") + 1, F.col("end_day") + horizon)).alias("t")
-    ).withColumn("forecast_date", F.date_from_unix_date("t"))
-    future = future.withColumn("dow", F.dayofweek("forecast_date")).join(season, "dow", "left").crossJoin(spread)
-    cols = [
-        F.col("forecast_date"),
-        (F.col("t") - F.col("end_day")).cast("int").alias("days_ahead"),
-    ]
+    cols = [F.col("forecast_date"), (F.col("t") - F.col("end_day")).cast("int").alias("days_ahead")]
     for m in MEASURES:
         point = F.col(f"{m}_a") + F.col(f"{m}_b") * F.col("t") + F.coalesce(F.col(f"{m}_s"), F.lit(0.0))
         band = F.lit(z) * F.coalesce(F.col(f"{m}_sd"), F.lit(0.0))
-        cols += [
-            point.alias(f"forecast_{m}"),
-            (point - band).alias(f"{m}_lower"),
-            (point + band).alias(f"{m}_upper"),
-        ]
+        cols += [point.alias(f"forecast_{m}"), (point - band).alias(f"{m}_lower"), (point + band).alias(f"{m}_upper")]
     return future.select(*cols).orderBy("forecast_date")
