@@ -144,10 +144,18 @@ def problem_lines(data: DataFrame, typed_columns: Sequence[str] = TYPED_EXPORT_C
         F.when(F.size("fields") != F.size("header_fields"), "field_count")
         .when(any_failed, "bad_value")
     )
-    return (
-        data.select("file_name", F.col("line_no").cast("int").alias("line_no"), problem.alias("problem"), "line")
-        .filter(F.col("problem").isNotNull())
+    report = F.struct(
+        F.col("file_name"),
+        F.col("line_no").cast("int").alias("line_no"),
+        problem.alias("problem"),
+        F.col("line"),
     )
+    # Keeping only problem lines inside the generator, rather than with a
+    # filter, stops the optimizer from pushing the predicate below the split
+    # and evaluating the split once per referenced field.
+    return data.select(
+        F.explode(F.filter(F.array(report), lambda r: r["problem"].isNotNull())).alias("r")
+    ).select("r.*")
 
 
 # Candidate types in the order an inferring reader tries them.
