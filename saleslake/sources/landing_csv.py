@@ -49,15 +49,29 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, f"^{BYTE_ORDER_MARK}", ""), "\r$", "")
 
 
+def _header_columns(header: Column) -> list[Column]:
+    """Per-file header facts, computed once per file rather than per line:
+    the header's field names and the 1-based position of each known column
+    (0 where the header lacks it)."""
+    names = F.transform(csv_fields(header), lambda h: F.trim(h))
+    return [
+        header.alias("header"),
+        names.alias("header_fields"),
+        F.struct(*[F.array_position(names, F.lit(c)).cast("int").alias(c) for c in LANDING_EXPORT_COLUMNS]).alias(
+            "header_pos"
+        ),
+    ]
+
+
 def with_headers(lines: DataFrame) -> DataFrame:
-    """Each line with its file's cleaned header text and header line number.
+    """Each line with its file's header facts and header line number.
 
     Line numbers are 1-based, so a file's header is its line 1: a filter the
     Parquet scan applies, with no aggregation over the lines.
     """
     headers = lines.filter(F.col("line_no") == 1).select(
         "file_name",
-        clean_line(F.col("line")).alias("header"),
+        *_header_columns(clean_line(F.col("line"))),
         F.lit(1).alias("header_line_no"),
     )
     return lines.join(headers, "file_name")
@@ -65,22 +79,34 @@ def with_headers(lines: DataFrame) -> DataFrame:
 
 def file_lines(files: DataFrame) -> DataFrame:
     """Lines of whole files given as ``(file_name, content)`` rows, each with
-    its header; a file's lines never leave the task that read the file."""
+    its header facts; a file's lines never leave the task that read the file."""
     parts = F.split(F.col("content"), "\n")
-    return files.select(
+    per_file = files.select(
+        "file_name", parts.alias("parts"), *_header_columns(clean_line(F.element_at(parts, 1)))
+    )
+    return per_file.select(
         "file_name",
-        clean_line(F.element_at(parts, 1)).alias("header"),
+        "header",
+        "header_fields",
+        "header_pos",
         F.lit(1).alias("header_line_no"),
-        F.posexplode(parts).alias("pos", "line"),
-    ).select("file_name", (F.col("pos") + 1).alias("line_no"), "line", "header", "header_line_no")
+        F.posexplode("parts").alias("pos", "line"),
+    ).select(
+        "file_name",
+        (F.col("pos") + 1).alias("line_no"),
+        "line",
+        "header",
+        "header_fields",
+        "header_pos",
+        "header_line_no",
+    )
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Data lines only: not the header, not blank, not a repeated header.
 
-    ``lines`` carries ``header`` and ``header_line_no`` (see ``with_headers``
-    and ``file_lines``). Adds ``text`` (the cleaned line), ``fields`` and
-    ``header_fields``.
+    ``lines`` carries the header facts (see ``with_headers`` and
+    ``file_lines``). Adds ``text`` (the cleaned line) and ``fields``.
     """
     joined = lines.withColumn("text", clean_line(F.col("line")))
     data = joined.filter(
@@ -88,18 +114,13 @@ def data_lines(lines: DataFrame) -> DataFrame:
         & (F.trim(F.col("text")) != "")
         & (F.col("text") != F.col("header"))
     )
-    return data.withColumns(
-        {
-            "fields": csv_fields(F.col("text")),
-            "header_fields": F.transform(csv_fields(F.col("header")), lambda h: F.trim(h)),
-        }
-    )
+    return data.withColumn("fields", csv_fields(F.col("text")))
 
 
 def _field(name: str) -> Column:
     """The raw text of column ``name`` on a line, NULL if absent or missing."""
-    pos = F.array_position(F.col("header_fields"), F.lit(name))
-    return F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
+    pos = F.col("header_pos")[name]
+    return F.when(pos > 0, F.try_element_at(F.col("fields"), pos))
 
 
 def parse_exports(lines: DataFrame, at: dt.datetime | None = None) -> DataFrame:
