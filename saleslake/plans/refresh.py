@@ -59,7 +59,9 @@ def write_observed(
         lake.overwrite(observed, name)
     got = dict(obs.get)
     rows = int(got.pop("__rows"))
-    return WriteResult(name, rows, len(lake.read(name).columns), got)
+    # A schema-merging write may keep stored columns the new rows lack.
+    columns = len(lake.read(name).columns) if merge_schema else len(df.columns)
+    return WriteResult(name, rows, columns, got)
 
 
 def report_frame(spark: SparkSession, results: Sequence[WriteResult], with_columns: bool = True) -> DataFrame:
