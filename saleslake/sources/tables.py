@@ -101,22 +101,9 @@ class Lake:
         if old is None:
             self.overwrite(df, name)
             return
-        new_types = {f.name: f.dataType for f in df.schema.fields}
-        conflicts = [
-            f"{f.name}: {f.dataType.simpleString()} vs {new_types[f.name].simpleString()}"
-            for f in old.fields
-            if f.name in new_types and new_types[f.name] != f.dataType
-        ]
-        if conflicts:
-            raise SchemaConflictError("type conflict on " + ", ".join(conflicts))
-        old_names = [f.name for f in old.fields]
-        cols = [
-            F.col(f.name) if f.name in new_types else F.lit(None).cast(f.dataType).alias(f.name)
-            for f in old.fields
-        ] + [F.col(c) for c in df.columns if c not in old_names]
         # The padded frame reads only the new rows, never the target, so the
         # overwrite is not a read of the path being replaced.
-        self.overwrite(df.select(*cols), name)
+        self.overwrite(_padded(df, old), name)
 
     def replace_from_self(
         self,
@@ -152,3 +139,44 @@ class Lake:
         """Expose stored tables to ``spark.sql`` under their own names."""
         for name in names:
             self.read(name).createOrReplaceTempView(name)
+
+
+# --- Catalog tables ---------------------------------------------------------------
+
+
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """Scan a catalog table by qualified (``schema.table``) or bare name."""
+    return spark.table(name)
+
+
+def _padded(df: DataFrame, old: StructType) -> DataFrame:
+    """``df`` with the stored columns first (NULL where ``df`` lacks them)."""
+    new_types = {f.name: f.dataType for f in df.schema.fields}
+    conflicts = [
+        f"{f.name}: {f.dataType.simpleString()} vs {new_types[f.name].simpleString()}"
+        for f in old.fields
+        if f.name in new_types and new_types[f.name] != f.dataType
+    ]
+    if conflicts:
+        raise SchemaConflictError("type conflict on " + ", ".join(conflicts))
+    old_names = [f.name for f in old.fields]
+    return df.select(
+        *[F.col(f.name) if f.name in new_types else F.lit(None).cast(f.dataType).alias(f.name) for f in old.fields],
+        *[F.col(c) for c in df.columns if c not in old_names],
+    )
+
+
+def write_table(df: DataFrame, name: str, format: str = "parquet", merge_schema: bool = False) -> None:
+    """Create a managed catalog table or replace all its rows.
+
+    The schema (database) of a qualified name is created when missing. With
+    ``merge_schema`` the table keeps its existing columns, NULL for the new
+    rows, and gains the new rows' extra columns; a type conflict raises
+    before anything is written.
+    """
+    spark = df.sparkSession
+    if "." in name:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.rsplit('.', 1)[0]}")
+    if merge_schema and spark.catalog.tableExists(name):
+        df = _padded(df, spark.table(name).schema)
+    df.write.format(format).mode("overwrite").option("overwriteSchema", "true").saveAsTable(name)

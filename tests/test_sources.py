@@ -1,11 +1,13 @@
-"""Reading CSV files and path tables."""
+"""Reading CSV files, path tables and catalog tables."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-from saleslake.sources import Lake, read_csv
+import pytest
+
+from saleslake.sources import Lake, SchemaConflictError, read_csv, read_table, write_table
 
 
 def test_read_csv_keeps_inch_mark_and_nulls_empty_fields(spark):
@@ -31,3 +33,15 @@ def test_lake_views_expose_tables_to_sql(spark):
     lake.overwrite(spark.createDataFrame([(1,), (2,)], "n int"), "numbers_table")
     lake.register_views("numbers_table")
     assert spark.sql("select sum(n) from numbers_table").first()[0] == 3
+
+
+def test_catalog_tables_overwrite_and_merge_schema(spark):
+    write_table(spark.createDataFrame([(1, "x")], "a int, b string"), "sales_test.t")
+    write_table(spark.createDataFrame([(2, "y")], "a int, b string"), "sales_test.t")
+    assert [tuple(r) for r in read_table(spark, "sales_test.t").collect()] == [(2, "y")]
+    write_table(spark.createDataFrame([(3, 1.5)], "a int, c double"), "sales_test.t", merge_schema=True)
+    assert read_table(spark, "sales_test.t").columns == ["a", "b", "c"]
+    assert [tuple(r) for r in read_table(spark, "sales_test.t").collect()] == [(3, None, 1.5)]
+    with pytest.raises(SchemaConflictError):
+        write_table(spark.createDataFrame([("4",)], "a string"), "sales_test.t", merge_schema=True)
+    assert read_table(spark, "sales_test.t").count() == 1
