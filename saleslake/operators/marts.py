@@ -93,3 +93,58 @@ def order_daily_sales(silver_orders: DataFrame) -> DataFrame:
         F.sum("amount").cast(AMOUNT_TYPE).alias("total_sales"),
         F.count_distinct("order_id").alias("total_orders"),
     )
+
+
+def daily_partials(silver: DataFrame) -> DataFrame:
+    """Mergeable per-date partial aggregates of some Silver rows.
+
+    Partials of disjoint row sets combine into the daily Gold measures with
+    ``daily_from_partials``; distinct customers need the pairs from
+    ``daily_customer_pairs`` because distinct counts do not add up.
+    """
+    return silver.groupBy("transaction_date").agg(
+        F.count("transaction_id").alias("id_count"),
+        F.sum("total_amount").alias("gross_sum"),
+        F.sum("net_sales_amount").alias("net_sum"),
+        F.count("net_sales_amount").alias("net_count"),
+        F.sum("discount_amount").alias("discount_sum"),
+        F.sum("discount_rate").alias("rate_sum"),
+        F.count("discount_rate").alias("rate_count"),
+        F.max("total_amount").alias("gross_max"),
+        F.min("total_amount").alias("gross_min"),
+    )
+
+
+def daily_customer_pairs(silver: DataFrame) -> DataFrame:
+    """Distinct (transaction_date, customer_id) pairs with a known customer.
+
+    However many rows one customer has on a date, it is one pair, so a hot
+    customer costs no more than any other.
+    """
+    return silver.filter(F.col("customer_id").isNotNull()).select("transaction_date", "customer_id").distinct()
+
+
+def daily_from_partials(partials: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Daily Gold from partials and customer pairs of any number of row sets.
+
+    Equal to ``daily_sales`` over the union of those rows: sums and counts
+    add, maxima and minima combine, means are rounded once at the end, and
+    distinct customers are counted over the union of the pairs.
+    """
+    totals = partials.groupBy("transaction_date").agg(
+        F.sum("id_count").alias("transaction_count"),
+        F.sum("gross_sum").cast(AMOUNT_TYPE).alias("total_sales"),
+        F.sum("net_sum").cast(AMOUNT_TYPE).alias("net_sales"),
+        F.sum("discount_sum").cast(AMOUNT_TYPE).alias("total_discount"),
+        half_up_mean(F.sum("net_sum"), F.sum("net_count")).alias("avg_transaction_amount"),
+        half_up_mean(F.sum("rate_sum"), F.sum("rate_count")).alias("avg_discount_rate"),
+        F.max("gross_max").cast(AMOUNT_TYPE).alias("max_transaction_amount"),
+        F.min("gross_min").cast(AMOUNT_TYPE).alias("min_transaction_amount"),
+    )
+    customers = pairs.groupBy(F.col("transaction_date").alias("d")).agg(
+        F.count_distinct("customer_id").alias("unique_customers")
+    )
+    joined = totals.join(customers, totals["transaction_date"].eqNullSafe(customers["d"]), "left")
+    return joined.withColumn("unique_customers", F.coalesce("unique_customers", F.lit(0).cast("bigint"))).select(
+        *GOLD_DAILY_COLUMNS
+    )

@@ -1,12 +1,14 @@
 """Keep daily Gold current while landed transactions stream in.
 
-Each micro-batch writes its Silver rows into partitions keyed by (sale
-month, batch id) and then recomputes the daily Gold rows of the dates it
-touched from every Silver row of those dates (reading only their months),
-so late rows update their date and distinct customer counts stay exact.
-The Silver write replaces partitions named by the batch and the Gold rewrite
-is a pure function of Silver, so a batch replayed after a failure leaves the
-same tables instead of adding rows twice.
+Each micro-batch writes three things, each into partitions named by its
+batch id: its Silver rows, its per-date partial aggregates, and its distinct
+(date, customer) pairs. The daily Gold rows of the dates the batch touched
+are then rebuilt from all partials and pairs of those dates, which are far
+smaller than the Silver rows (a customer buying many times a day is one
+pair), so late rows update their date and distinct customer counts stay
+exact without re-reading Silver. A batch replayed after a failure overwrites
+its own partitions with the same rows, and the Gold rebuild is a pure
+function of them, so replays never count a row twice.
 """
 
 from __future__ import annotations
@@ -22,15 +24,28 @@ from saleslake.schemas import GOLD_DAILY_COLUMNS
 from saleslake.sources.tables import Lake
 
 SILVER_STREAM = "silver_sales_stream"
+DAILY_PARTIALS = "daily_partials"
+DAILY_PAIRS = "daily_customer_pairs"
 GOLD_DAILY = "gold_daily_sales"
 
 
 def apply_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
-    """Fold one batch of landed rows into Silver and daily Gold."""
-    silver = layers.silver_from_landing(batch).withColumn("batch_id", F.lit(batch_id))
-    incremental.append_by_month(lake, silver, SILVER_STREAM, extra_partitions=["batch_id"])
-    touched = silver.select(F.col("transaction_date").alias("d")).distinct()
-    recomputed = marts.daily_sales(incremental.silver_rows_of_dates(lake, touched, SILVER_STREAM))
+    """Fold one batch of landed rows into Silver, the partials and daily Gold."""
+    tag = F.lit(batch_id).alias("batch_id")
+    silver = layers.silver_from_landing(batch)
+    incremental.append_by_month(lake, silver.select("*", tag), SILVER_STREAM, extra_partitions=["batch_id"])
+    partials = marts.daily_partials(silver).select("*", tag)
+    lake.overwrite_partitions(partials, DAILY_PARTIALS, ["batch_id"])
+    pairs = marts.daily_customer_pairs(silver).select("*", tag)
+    incremental.append_by_month(lake, pairs, DAILY_PAIRS, extra_partitions=["batch_id"])
+
+    touched = lake.read(DAILY_PARTIALS).filter(F.col("batch_id") == batch_id).select(
+        F.col("transaction_date").alias("d")
+    ).distinct()
+    stored = lake.read(DAILY_PARTIALS)
+    date_partials = stored.join(touched, stored["transaction_date"].eqNullSafe(touched["d"]), "left_semi")
+    date_pairs = incremental.silver_rows_of_dates(lake, touched, DAILY_PAIRS)
+    recomputed = marts.daily_from_partials(date_partials, date_pairs)
     incremental.replace_rows(lake, GOLD_DAILY, ["transaction_date"], GOLD_DAILY_COLUMNS, recomputed)
 
 

@@ -219,3 +219,19 @@ def test_results_do_not_depend_on_partitioning(spark):
     assert a.select(F.sum("total_sales")).first()[0] == Decimal(sum(1.0 + i for i in range(50))).quantize(
         Decimal("0.01")
     )
+
+
+def test_daily_partials_combine_to_daily_gold(spark):
+    rows = [
+        {"transaction_id": f"T{i}", "customer_id": [None, "a", "b", "a"][i % 4],
+         "transaction_date": dt.date(2024, 1, 1 + i % 3) if i % 5 else None,
+         "total_amount": [10.05, None, 99.99, 1000.0][i % 4], "discount_rate": [0.1, None, 0.05, 0.0][i % 3]}
+        for i in range(40)
+    ]
+    s = silver_of(spark, rows)
+    first, second = s.filter(F.col("transaction_id") < "T2"), s.filter(F.col("transaction_id") >= "T2")
+    partials = marts.daily_partials(first).unionByName(marts.daily_partials(second))
+    pairs = marts.daily_customer_pairs(first).unionByName(marts.daily_customer_pairs(second))
+    combined = marts.daily_from_partials(partials, pairs)
+    direct = marts.daily_sales(s)
+    assert combined.exceptAll(direct).count() == 0 and direct.exceptAll(combined).count() == 0
