@@ -2,13 +2,15 @@
 
 Two layouts serve two cadences:
 
-* ``gold_daily_from_batches``: Silver is partitioned by sale month, with
-  files clustered by date so Parquet row-group statistics prune further.
-  A batch is appended to Silver; the dates it touches are recomputed from all
-  Silver rows of those dates (reading only their months, so distinct customer
-  counts stay exact). Daily Gold is a small table (one row per date): it is
-  rewritten copy-on-write, carrying every untouched date's stored row over
-  unchanged and replacing only the touched dates.
+* ``gold_daily_from_batches`` (and the streaming daily Gold): each batch
+  stores its Silver rows, per-date partial aggregates and distinct
+  (date, customer) pairs in partitions named by the batch, the latter two
+  partitioned by sale month and clustered by date so reads prune to the
+  touched months. The dates a batch touches are rebuilt from all partials
+  and pairs of those dates, so distinct customer counts stay exact without
+  re-reading Silver rows. Daily Gold is a small table (one row per date): it
+  is rewritten copy-on-write, carrying every untouched date's stored row
+  over unchanged and replacing only the touched dates.
 * ``refresh_landing_days``: Bronze and Silver are stored in one partition per
   landing day, so rerunning a day replaces its rows instead of adding them
   twice. Gold rows of the touched dates, categories and seller-region pairs
@@ -101,12 +103,39 @@ def silver_rows_of_dates(lake: Lake, touched_dates: DataFrame, table: str = SILV
     return silver.join(touched_dates, silver["transaction_date"].eqNullSafe(touched_dates["d"]), "left_semi")
 
 
-def apply_daily_batch(lake: Lake, batch_silver: DataFrame) -> None:
-    """Append Silver rows and replace the daily Gold rows of their dates."""
-    append_by_month(lake, batch_silver)
-    touched = batch_silver.select(F.col("transaction_date").alias("d")).distinct()
-    recomputed = marts.daily_sales(silver_rows_of_dates(lake, touched))
-    replace_rows(lake, GOLD_DAILY, ["transaction_date"], GOLD_DAILY_COLUMNS, recomputed)
+DAILY_PARTIALS = "daily_partials"
+DAILY_PAIRS = "daily_customer_pairs"
+
+
+def record_daily_batch(lake: Lake, silver: DataFrame, batch_id: int, silver_table: str = SILVER) -> DataFrame:
+    """Store one batch of Silver rows with its daily partial aggregates and
+    distinct (date, customer) pairs, each in partitions named by the batch,
+    so storing the same batch again replaces rather than adds. Returns the
+    batch's touched dates (column ``d``)."""
+    tag = F.lit(batch_id).alias("batch_id")
+    append_by_month(lake, silver.select("*", tag), silver_table, extra_partitions=["batch_id"])
+    lake.overwrite_partitions(marts.daily_partials(silver).select("*", tag), DAILY_PARTIALS, ["batch_id"])
+    append_by_month(lake, marts.daily_customer_pairs(silver).select("*", tag), DAILY_PAIRS, extra_partitions=["batch_id"])
+    return (
+        lake.read(DAILY_PARTIALS)
+        .filter(F.col("batch_id") == batch_id)
+        .select(F.col("transaction_date").alias("d"))
+        .distinct()
+    )
+
+
+def rebuild_daily_dates(lake: Lake, touched: DataFrame) -> None:
+    """Replace the daily Gold rows of the touched dates, merged from all stored
+    partials and customer pairs of those dates; other dates stay as stored."""
+    stored = lake.read(DAILY_PARTIALS)
+    partials = stored.join(touched, stored["transaction_date"].eqNullSafe(touched["d"]), "left_semi")
+    pairs = silver_rows_of_dates(lake, touched, DAILY_PAIRS)
+    replace_rows(lake, GOLD_DAILY, ["transaction_date"], GOLD_DAILY_COLUMNS, marts.daily_from_partials(partials, pairs))
+
+
+def apply_daily_batch(lake: Lake, batch_silver: DataFrame, batch_id: int) -> None:
+    """Store a batch of Silver rows and rebuild the daily Gold rows of its dates."""
+    rebuild_daily_dates(lake, record_daily_batch(lake, batch_silver, batch_id))
 
 
 def read_daily(lake: Lake) -> DataFrame:
@@ -114,12 +143,14 @@ def read_daily(lake: Lake) -> DataFrame:
 
 
 def gold_daily_from_batches(lake: Lake, landing: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Daily Gold from rows landed before ``cutoff``, then the rows landed at
-    or after it applied as one batch that replaces only the dates it touches."""
+    """Daily Gold from rows landed before ``cutoff`` (batch 0), then the rows
+    landed at or after it applied as batch 1, which replaces only the Gold
+    rows of the dates it touches."""
     cut = F.lit(cutoff).cast("timestamp")
-    append_by_month(lake, layers.silver_from_landing(landing.filter(F.col("landed_at") < cut)))
-    lake.overwrite(marts.daily_sales(lake.read(SILVER)), GOLD_DAILY)
-    apply_daily_batch(lake, layers.silver_from_landing(landing.filter(F.col("landed_at") >= cut)))
+    record_daily_batch(lake, layers.silver_from_landing(landing.filter(F.col("landed_at") < cut)), 0)
+    pairs = lake.read(DAILY_PAIRS)
+    lake.overwrite(marts.daily_from_partials(lake.read(DAILY_PARTIALS), pairs), GOLD_DAILY)
+    apply_daily_batch(lake, layers.silver_from_landing(landing.filter(F.col("landed_at") >= cut)), 1)
     return read_daily(lake)
 
 

@@ -14,39 +14,21 @@ function of them, so replays never count a row twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from saleslake.operators import layers, marts
+from saleslake.operators import layers
 from saleslake.plans import incremental
-from saleslake.schemas import GOLD_DAILY_COLUMNS
 from saleslake.sources.tables import Lake
 
 SILVER_STREAM = "silver_sales_stream"
-DAILY_PARTIALS = "daily_partials"
-DAILY_PAIRS = "daily_customer_pairs"
-GOLD_DAILY = "gold_daily_sales"
 
 
 def apply_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     """Fold one batch of landed rows into Silver, the partials and daily Gold."""
-    tag = F.lit(batch_id).alias("batch_id")
     silver = layers.silver_from_landing(batch)
-    incremental.append_by_month(lake, silver.select("*", tag), SILVER_STREAM, extra_partitions=["batch_id"])
-    partials = marts.daily_partials(silver).select("*", tag)
-    lake.overwrite_partitions(partials, DAILY_PARTIALS, ["batch_id"])
-    pairs = marts.daily_customer_pairs(silver).select("*", tag)
-    incremental.append_by_month(lake, pairs, DAILY_PAIRS, extra_partitions=["batch_id"])
-
-    touched = lake.read(DAILY_PARTIALS).filter(F.col("batch_id") == batch_id).select(
-        F.col("transaction_date").alias("d")
-    ).distinct()
-    stored = lake.read(DAILY_PARTIALS)
-    date_partials = stored.join(touched, stored["transaction_date"].eqNullSafe(touched["d"]), "left_semi")
-    date_pairs = incremental.silver_rows_of_dates(lake, touched, DAILY_PAIRS)
-    recomputed = marts.daily_from_partials(date_partials, date_pairs)
-    incremental.replace_rows(lake, GOLD_DAILY, ["transaction_date"], GOLD_DAILY_COLUMNS, recomputed)
+    touched = incremental.record_daily_batch(lake, silver, batch_id, SILVER_STREAM)
+    incremental.rebuild_daily_dates(lake, touched)
 
 
 def start_daily_sales(
@@ -75,4 +57,4 @@ def start_daily_sales(
 
 
 def read_daily(lake: Lake) -> DataFrame:
-    return lake.read(GOLD_DAILY).select(*GOLD_DAILY_COLUMNS)
+    return incremental.read_daily(lake)

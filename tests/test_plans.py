@@ -121,17 +121,20 @@ def test_incremental_replaces_only_touched_dates(spark, small):
     land = spark.read.parquet(f"{small}/txn_landing.parquet")
     cut = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
     before = layers.silver_from_landing(land.filter(F.col("landed_at") < F.lit(cut)))
-    incremental.append_by_month(lake, before)
-    lake.overwrite(marts.daily_sales(lake.read(refresh.SILVER)), refresh.GOLD_DAILY)
+    incremental.record_daily_batch(lake, before, 0)
+    lake.overwrite(marts.daily_sales(before), refresh.GOLD_DAILY)
     old = {r.transaction_date: r for r in incremental.read_daily(lake).collect()}
     after = layers.silver_from_landing(land.filter(F.col("landed_at") >= F.lit(cut)))
-    incremental.apply_daily_batch(lake, after)
+    incremental.apply_daily_batch(lake, after, 1)
     touched = {r[0] for r in after.select("transaction_date").distinct().collect()}
     new = {r.transaction_date: r for r in incremental.read_daily(lake).collect()}
     assert touched and set(old) - touched
     for d, row in old.items():
         if d not in touched:
             assert new[d] == row
+    # Replaying the batch changes nothing.
+    incremental.apply_daily_batch(lake, after, 1)
+    assert {r.transaction_date: r for r in incremental.read_daily(lake).collect()} == new
 
 
 def test_daily_refresh_equals_full_refresh(spark, small):
