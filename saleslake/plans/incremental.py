@@ -24,6 +24,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from saleslake.operators import layers, marts
 from saleslake.plans.refresh import BRONZE, GOLD_CATEGORY, GOLD_DAILY, GOLD_SALESPERSON, LAYER_TABLES, SILVER
@@ -91,11 +92,13 @@ def append_by_month(lake: Lake, silver: DataFrame, table: str = SILVER, extra_pa
         rows.write.mode("append").partitionBy(*parts).parquet(lake.path(table))
 
 
-def silver_rows_of_dates(lake: Lake, touched_dates: DataFrame, table: str = SILVER) -> DataFrame:
+def silver_rows_of_dates(
+    lake: Lake, touched_dates: DataFrame, table: str = SILVER, schema: StructType | None = None
+) -> DataFrame:
     """Every stored Silver row of the dates in ``touched_dates`` (column ``d``),
     reading only the sale months those dates fall in."""
     months = [r.m for r in touched_dates.select(sale_month("d").alias("m")).distinct().collect()]
-    silver = lake.read(table)
+    silver = lake.read(table, schema)
     in_months = F.col(SALE_MONTH).isin([m for m in months if m is not None])
     if None in months:
         in_months = in_months | F.col(SALE_MONTH).isNull()
@@ -106,6 +109,14 @@ def silver_rows_of_dates(lake: Lake, touched_dates: DataFrame, table: str = SILV
 DAILY_PARTIALS = "daily_partials"
 DAILY_PAIRS = "daily_customer_pairs"
 
+# Stored schemas of the daily state, so an empty state reads as empty.
+DAILY_PARTIALS_SCHEMA = StructType.fromDDL(
+    "transaction_date date, id_count bigint, gross_sum decimal(28,2), net_sum decimal(28,2), "
+    "net_count bigint, discount_sum decimal(28,2), rate_sum decimal(19,4), rate_count bigint, "
+    "gross_max decimal(18,2), gross_min decimal(18,2), batch_id int"
+)
+DAILY_PAIRS_SCHEMA = StructType.fromDDL("transaction_date date, customer_id string, batch_id int, sale_month date")
+
 
 def record_daily_batch(lake: Lake, silver: DataFrame, batch_id: int, silver_table: str = SILVER) -> DataFrame:
     """Store one batch of Silver rows with its daily partial aggregates and
@@ -117,7 +128,7 @@ def record_daily_batch(lake: Lake, silver: DataFrame, batch_id: int, silver_tabl
     lake.overwrite_partitions(marts.daily_partials(silver).select("*", tag), DAILY_PARTIALS, ["batch_id"])
     append_by_month(lake, marts.daily_customer_pairs(silver).select("*", tag), DAILY_PAIRS, extra_partitions=["batch_id"])
     return (
-        lake.read(DAILY_PARTIALS)
+        lake.read(DAILY_PARTIALS, DAILY_PARTIALS_SCHEMA)
         .filter(F.col("batch_id") == batch_id)
         .select(F.col("transaction_date").alias("d"))
         .distinct()
@@ -127,9 +138,9 @@ def record_daily_batch(lake: Lake, silver: DataFrame, batch_id: int, silver_tabl
 def rebuild_daily_dates(lake: Lake, touched: DataFrame) -> None:
     """Replace the daily Gold rows of the touched dates, merged from all stored
     partials and customer pairs of those dates; other dates stay as stored."""
-    stored = lake.read(DAILY_PARTIALS)
+    stored = lake.read(DAILY_PARTIALS, DAILY_PARTIALS_SCHEMA)
     partials = stored.join(touched, stored["transaction_date"].eqNullSafe(touched["d"]), "left_semi")
-    pairs = silver_rows_of_dates(lake, touched, DAILY_PAIRS)
+    pairs = silver_rows_of_dates(lake, touched, DAILY_PAIRS, DAILY_PAIRS_SCHEMA)
     replace_rows(lake, GOLD_DAILY, ["transaction_date"], GOLD_DAILY_COLUMNS, marts.daily_from_partials(partials, pairs))
 
 
@@ -148,8 +159,8 @@ def gold_daily_from_batches(lake: Lake, landing: DataFrame, cutoff: dt.datetime
     rows of the dates it touches."""
     cut = F.lit(cutoff).cast("timestamp")
     record_daily_batch(lake, layers.silver_from_landing(landing.filter(F.col("landed_at") < cut)), 0)
-    pairs = lake.read(DAILY_PAIRS)
-    lake.overwrite(marts.daily_from_partials(lake.read(DAILY_PARTIALS), pairs), GOLD_DAILY)
+    pairs = lake.read(DAILY_PAIRS, DAILY_PAIRS_SCHEMA)
+    lake.overwrite(marts.daily_from_partials(lake.read(DAILY_PARTIALS, DAILY_PARTIALS_SCHEMA), pairs), GOLD_DAILY)
     apply_daily_batch(lake, layers.silver_from_landing(landing.filter(F.col("landed_at") >= cut)), 1)
     return read_daily(lake)
 

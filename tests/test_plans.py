@@ -244,3 +244,11 @@ def test_forecast_ignores_stray_dates(spark):
 def test_approx_distinct_counts_empty_string(spark):
     df = spark.createDataFrame([("d", ""), ("d", "a"), ("d", None)], "g string, customer_id string")
     assert approx.approx_distinct_by(df, ["g"], "customer_id").first()[1] == 2
+
+
+@pytest.mark.parametrize("year", [2000, 2100])
+def test_incremental_with_an_empty_batch(spark, small, year):
+    cutoff = dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc)
+    landing = spark.read.parquet(f"{small}/txn_landing.parquet")
+    out = incremental.gold_daily_from_batches(Lake.fresh(spark), landing, cutoff)
+    assert _same(out, marts.daily_sales(jobs.silver(spark, small)))
