@@ -24,7 +24,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from saleslake.operators import layers, marts
 from saleslake.plans.refresh import BRONZE, GOLD_CATEGORY, GOLD_DAILY, GOLD_SALESPERSON, LAYER_TABLES, SILVER
@@ -110,12 +118,30 @@ DAILY_PARTIALS = "daily_partials"
 DAILY_PAIRS = "daily_customer_pairs"
 
 # Stored schemas of the daily state, so an empty state reads as empty.
-DAILY_PARTIALS_SCHEMA = StructType.fromDDL(
-    "transaction_date date, id_count bigint, gross_sum decimal(28,2), net_sum decimal(28,2), "
-    "net_count bigint, discount_sum decimal(28,2), rate_sum decimal(19,4), rate_count bigint, "
-    "gross_max decimal(18,2), gross_min decimal(18,2), batch_id int"
+_AMOUNT_SUM = DecimalType(28, 2)
+DAILY_PARTIALS_SCHEMA = StructType(
+    [
+        StructField("transaction_date", DateType()),
+        StructField("id_count", LongType()),
+        StructField("gross_sum", _AMOUNT_SUM),
+        StructField("net_sum", _AMOUNT_SUM),
+        StructField("net_count", LongType()),
+        StructField("discount_sum", _AMOUNT_SUM),
+        StructField("rate_sum", DecimalType(19, 4)),
+        StructField("rate_count", LongType()),
+        StructField("gross_max", DecimalType(18, 2)),
+        StructField("gross_min", DecimalType(18, 2)),
+        StructField("batch_id", IntegerType()),
+    ]
+)
+DAILY_PAIRS_SCHEMA = StructType(
+    [
+        StructField("transaction_date", DateType()),
+        StructField("customer_id", StringType()),
+        StructField("batch_id", IntegerType()),
+        StructField(SALE_MONTH, DateType()),
+    ]
 )
-DAILY_PAIRS_SCHEMA = StructType.fromDDL("transaction_date date, customer_id string, batch_id int, sale_month date")
 
 
 def record_daily_batch(lake: Lake, silver: DataFrame, batch_id: int, silver_table: str = SILVER) -> DataFrame:
