@@ -102,6 +102,11 @@ def salesperson_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.salesperson_scorecard(marts.salesperson_summary(silver(spark, source_dir)))
 
 
+def store_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per store: sales measures and rank by net within its region."""
+    return analytics.store_performance(silver(spark, source_dir))
+
+
 def region_tier_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts and sums per (region, amount tier)."""
     return analytics.region_tier_segments(silver(spark, source_dir))

@@ -311,3 +311,23 @@ def daily_change(before: DataFrame, after: DataFrame) -> DataFrame:
             "net_sales_change"
         ),
     ).orderBy(F.col("transaction_date").asc_nulls_first())
+
+
+def store_performance(silver: DataFrame) -> DataFrame:
+    """Per (region, store): counts, gross, net and mean net, with the store's
+    rank by net sales within its region (ties share a rank, gaps follow).
+
+    The window is partitioned by region over one row per store, never over
+    transactions.
+    """
+    stores = silver.groupBy("region", "store_id").agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+        _sum_money("total_amount").alias("total_sales"),
+        _sum_money("net_sales_amount").alias("net_sales"),
+        _mean("net_sales_amount").alias("avg_transaction"),
+    )
+    in_region = Window.partitionBy("region").orderBy(F.col("net_sales").desc_nulls_last())
+    return stores.withColumn("region_rank", F.rank().over(in_region).cast("int")).orderBy(
+        F.col("region").asc_nulls_first(), "region_rank", F.col("store_id").asc_nulls_last()
+    )

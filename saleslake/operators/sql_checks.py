@@ -378,3 +378,15 @@ ORDER_FEED_PARSE_FAILURES_SQL = " UNION ALL ".join(
     f"COUNT(*) FILTER (WHERE {c} IS NOT NULL AND ({e}) IS NULL) AS unparseable FROM order_feed"
     for c, e in _ORDER_PARSE.items()
 )
+
+STORE_PERFORMANCE_SQL = f"""WITH {_SILVER},
+stores AS (
+    SELECT region, store_id, COUNT(*) AS transaction_count,
+           COUNT(DISTINCT customer_id) AS unique_customers,
+           {_to_dec('SUM(total_amount)')} AS total_sales,
+           {_to_dec('SUM(net_sales_amount)')} AS net_sales,
+           {_mean('net_sales_amount')} AS avg_transaction
+    FROM silver GROUP BY region, store_id
+)
+SELECT *, CAST(RANK() OVER (PARTITION BY region ORDER BY net_sales DESC NULLS LAST) AS INTEGER) AS region_rank
+FROM stores ORDER BY region NULLS FIRST, region_rank"""

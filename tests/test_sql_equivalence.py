@@ -29,6 +29,7 @@ CASES = {
     "category_share": (jobs.category_share, sql_checks.CATEGORY_SHARE_SQL),
     "salesperson_scorecard": (jobs.salesperson_scorecard, sql_checks.SALESPERSON_SCORECARD_SQL),
     "region_tier_segments": (jobs.region_tier_segments, sql_checks.REGION_TIER_SEGMENTS_SQL),
+    "store_performance": (jobs.store_performance, sql_checks.STORE_PERFORMANCE_SQL),
     "discount_effectiveness": (jobs.discount_effectiveness, sql_checks.DISCOUNT_EFFECTIVENESS_SQL),
     "payment_patterns": (jobs.payment_patterns, sql_checks.PAYMENT_PATTERNS_SQL),
     "category_loyalty": (jobs.category_loyalty, sql_checks.CATEGORY_LOYALTY_SQL),
