@@ -64,9 +64,9 @@ def inverse_frequencies(packed: DataFrame) -> np.ndarray:
     rows = packed.select("words").mapInPandas(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     counts = dict(zip(rows["bucket"], rows["n"]))
     total = counts.pop(-1, 0)
-    result = np.full(BUCKETS, np.log(total + 1.0))
+    result = np.full(BUCKETS, np.log(total + 2.0))
     if counts:
-        result[list(counts)] = np.log((total + 1.0) / np.array(list(counts.values())))
+        result[list(counts)] = np.log((total + 2.0) / np.array(list(counts.values())))
     return result.astype(np.float32)
 
 
