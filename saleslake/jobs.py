@@ -383,22 +383,19 @@ def gold_daily_incremental(spark: SparkSession, source_dir: str, lake: Lake | No
     return out.orderBy(F.col("transaction_date").asc_nulls_first())
 
 
-def daily_incremental_refresh(
-    spark: SparkSession, source_dir: str, lake: Lake | None = None, last_days: int = 3
-) -> DataFrame:
-    """Incremental runs in landing-day order: one backfill run for all days but
-    the last ``last_days``, then one run per remaining day, then a rerun of
-    the last day (which must change nothing); the five tables' counts."""
+def daily_incremental_refresh(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Catch up on all landing days that are not stored yet, then rerun the last
+    day, which must change nothing; the five tables' counts.
+
+    Every run takes the same path, whether one day is new or many are.
+    """
     lake = _lake(spark, lake)
     rows = landing(spark, source_dir)
     days = incremental.landing_days(rows)
-    head, tail = days[:-last_days], days[-last_days:]
-    if head:
-        incremental.refresh_landing_days(lake, rows, head)
-    for day in tail:
-        incremental.refresh_landing_days(lake, rows, [day])
-    if tail:
-        incremental.refresh_landing_days(lake, rows, [tail[-1]])
+    stored = incremental.stored_days(lake)
+    for run in ([d for d in days if d not in stored], days[-1:]):
+        if run:
+            incremental.refresh_landing_days(lake, rows, run)
     return quality.table_counts(incremental.layer_tables(lake))
 
 

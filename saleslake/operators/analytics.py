@@ -241,7 +241,7 @@ def category_loyalty(silver: DataFrame, min_purchases: int = 2) -> DataFrame:
             "total_customers",
             "repeat_customers",
             safe_pct("repeat_customers", "total_customers").alias("repeat_customer_pct"),
-            half_up_mean(F.col("_rows").cast("decimal(38,0)"), "_pairs").alias("avg_purchases_per_customer"),
+            half_up_mean(F.col("_rows").cast("decimal(20,0)"), "_pairs").alias("avg_purchases_per_customer"),
         )
         .orderBy(F.col("repeat_customer_pct").desc_nulls_last(), F.col("category").asc_nulls_last())
     )

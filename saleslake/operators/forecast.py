@@ -1,14 +1,15 @@
 """Daily sales forecast from the daily Gold history.
 
 A linear trend plus a day-of-week effect is fitted per measure over the
-recent history, and projected over the coming days with a normal band from
+whole history, and projected over the coming days with a normal band from
 the fit's residual spread. All fitting is window aggregation over the daily
 table (one row per sales day, however many transactions), using Spark's
 regression aggregates; nothing is collected to the driver.
 
-The history ends at the last date inside a dense run of sales (at least
-``min_days_in_window`` sales days in the ``window_days`` before it), so a
-stray far-future or far-past date in the data cannot move the horizon.
+A stray far-future or far-past date must not move the horizon or tilt the
+trend. Where sales have dense runs (at least ``min_days_in_window`` sales days
+within ``window_days``), the history spans from the first to the last of them;
+a history without any counts in full.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ MEASURES = ("total_sales", "net_sales")
 def daily_forecast(
     daily: DataFrame,
     horizon: int = 28,
-    history_days: int = 365,
     z: float = 1.96,
     window_days: int = 28,
     min_days_in_window: int = 14,
@@ -40,14 +40,18 @@ def daily_forecast(
         F.dayofweek("transaction_date").alias("dow"),
         *[F.col(m).cast("double").alias(m) for m in MEASURES],
     )
-    recent = Window.orderBy("t").rangeBetween(-(window_days - 1), 0)
-    dated = dated.withColumn("_dense", F.when(F.count(F.lit(1)).over(recent) >= min_days_in_window, F.col("t")))
-    hist = dated.withColumn("end_day", F.max("_dense").over(everything)).filter(
-        (F.col("t") <= F.col("end_day")) & (F.col("t") > F.col("end_day") - history_days)
+    before = Window.orderBy("t").rangeBetween(-(window_days - 1), 0)
+    after = Window.orderBy("t").rangeBetween(0, window_days - 1)
+    dense = F.greatest(F.count("*").over(before), F.count("*").over(after)) >= min_days_in_window
+    dated = dated.withColumn("_dense", F.when(dense, F.col("t")))
+    hist = (
+        dated.withColumn("end_day", F.coalesce(F.max("_dense").over(everything), F.max("t").over(everything)))
+        .withColumn("start_day", F.coalesce(F.min("_dense").over(everything), F.min("t").over(everything)))
+        .filter(F.col("t").between(F.col("start_day"), F.col("end_day")))
     )
     for m in MEASURES:
         hist = hist.withColumns(
-            {f"{m}_b": F.regr_slope(m, "t").over(everything), f"{m}_a": F.regr_intercept(m, "t").over(everything)}
+            {f"{m}_b": F.regr_slope(m, "t").over(everything), f"{m}_a": F.regr_intercept(m, "t").over(everything), f"{m}_mean": F.avg(m).over(everything)}
         )
     for m in MEASURES:
         hist = hist.withColumn(f"{m}_r", F.col(m) - F.col(f"{m}_a") - F.col(f"{m}_b") * F.col("t"))
@@ -57,7 +61,7 @@ def daily_forecast(
     for m in MEASURES:
         hist = hist.withColumn(f"{m}_sd", F.stddev_samp(F.col(f"{m}_r") - F.col(f"{m}_s")).over(everything))
     season = hist.groupBy("dow").agg(*[F.first(f"{m}_s").alias(f"{m}_s") for m in MEASURES])
-    model = [c for m in MEASURES for c in (f"{m}_a", f"{m}_b", f"{m}_sd")]
+    model = [c for m in MEASURES for c in (f"{m}_a", f"{m}_b", f"{m}_sd", f"{m}_mean")]
     last = hist.filter(F.col("t") == F.col("end_day")).select("end_day", *model)
     future = (
         last.select("*", F.explode(F.sequence(F.col("end_day") + 1, F.col("end_day") + horizon)).alias("t"))
@@ -67,7 +71,8 @@ def daily_forecast(
     )
     cols = [F.col("forecast_date"), (F.col("t") - F.col("end_day")).cast("int").alias("days_ahead")]
     for m in MEASURES:
-        point = F.col(f"{m}_a") + F.col(f"{m}_b") * F.col("t") + F.coalesce(F.col(f"{m}_s"), F.lit(0.0))
+        trend = F.coalesce(F.col(f"{m}_a") + F.col(f"{m}_b") * F.col("t"), F.col(f"{m}_mean"))
+        point = trend + F.coalesce(F.col(f"{m}_s"), F.lit(0.0))
         band = F.lit(z) * F.coalesce(F.col(f"{m}_sd"), F.lit(0.0))
         cols += [point.alias(f"forecast_{m}"), (point - band).alias(f"{m}_lower"), (point + band).alias(f"{m}_upper")]
     return future.select(*cols).orderBy("forecast_date")

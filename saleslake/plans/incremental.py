@@ -20,6 +20,7 @@ Two layouts serve two cadences:
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -69,19 +70,27 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> C
     return cond
 
 
-def replace_rows(lake: Lake, table: str, keys: Sequence[str], columns: Sequence[str], recomputed: DataFrame) -> None:
-    """Copy-on-write of a small keyed table: rows whose key ``recomputed``
-    carries are replaced, every other stored row is carried over as is.
+def replace_rows(
+    lake: Lake,
+    table: str,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    recomputed: DataFrame,
+    touched: DataFrame | None = None,
+) -> None:
+    """Copy-on-write of a small keyed table: rows whose key is in ``touched``
+    (default: the keys that ``recomputed`` carries) are replaced, every other
+    stored row is carried over as is.
     """
     recomputed = recomputed.select(*columns)
     if lake.exists(table):
         old = lake.read(table).select(*columns)
-        touched = recomputed.select(*keys)
+        touched = recomputed.select(*keys) if touched is None else touched
         kept = old.join(touched, _null_safe_keys(old, touched, keys), "left_anti")
         result = kept.unionByName(recomputed)
     else:
         result = recomputed
-    lake.replace_from_self(result, table)
+    lake.overwrite(result, table)
 
 
 # --- A batch after a cutoff -----------------------------------------------------
@@ -213,15 +222,24 @@ def refresh_landing_days(
     at = at or dt.datetime.now(dt.timezone.utc)
     rows = landing.filter(landing_day("landed_at").isin(days)).withColumn("landed_day", landing_day("landed_at"))
     bronze = layers.to_bronze(rows, at)
+    every_key = sorted({k for keys, _, _ in GOLD_TABLES.values() for k in keys})
+    replaced = None
+    if lake.exists(SILVER):
+        # A rerun may move rows to other keys; the ones they leave need new Gold rows too.
+        name = f"_replaced_keys/{uuid.uuid4().hex}"
+        old_rows = lake.read(SILVER).filter(F.col("landed_day").isin(days))
+        lake.overwrite(old_rows.select(*every_key).distinct(), name)
+        replaced = lake.read(name)
     lake.overwrite_partitions(bronze.hint("rebalance", "landed_day"), BRONZE, ["landed_day"])
     day_silver = layers.to_silver(bronze, at=at, carry=["landed_day"])
     lake.overwrite_partitions(day_silver.hint("rebalance", "landed_day"), SILVER, ["landed_day"])
 
     silver = read_layer(lake, SILVER)
     for table, (keys, build, columns) in GOLD_TABLES.items():
-        touched = day_silver.select(*keys).distinct()
+        touched = day_silver.select(*keys)
+        touched = (touched.unionByName(replaced.select(*keys)) if replaced is not None else touched).distinct()
         recomputed = build(silver.join(touched, _null_safe_keys(silver, touched, keys), "left_semi"))
-        replace_rows(lake, table, keys, columns, recomputed)
+        replace_rows(lake, table, keys, columns, recomputed, touched)
 
 
 def landing_days(landing: DataFrame) -> list[dt.date]:
@@ -229,6 +247,13 @@ def landing_days(landing: DataFrame) -> list[dt.date]:
     return [r.d for r in landing.select(landing_day("landed_at").alias("d")).distinct().orderBy("d").collect()]
 
 
+def stored_days(lake: Lake) -> set[dt.date]:
+    """Landing days that Silver holds."""
+    if not lake.exists(SILVER):
+        return set()
+    return {r.landed_day for r in lake.read(SILVER).select("landed_day").distinct().collect()}
+
+
 def layer_tables(lake: Lake) -> dict[str, DataFrame]:
     """The five layer tables as a day-partitioned refresh stores them."""
     return {

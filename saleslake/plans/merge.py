@@ -7,9 +7,9 @@ greater gross. Choosing "the greatest version" is associative, commutative
 and idempotent, so batches can arrive in any order, be split anywhere and
 be replayed after a failure without changing the result.
 
-The table is bucketed by a hash of the id. A merge reads and rewrites only
-the buckets its batch touches; rows never gather by id in one task because
-the choice is a ``max`` aggregate that combines map-side.
+A merge stores its batch as one more part of the table and rewrites the whole
+only after several parts; rows never gather by id in one task because the
+choice is a ``max`` aggregate that combines map-side.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from saleslake.schemas import TRANSACTION_COLUMNS
 from saleslake.sources.tables import Lake
 
 CURRENT = "silver_sales_current"
-DEFAULT_BUCKETS = 16
 
 # Output columns of the current table, in order.
 CURRENT_COLUMNS = TRANSACTION_COLUMNS + ["channel", "discount_amount", "net_sales_amount", "version_at"]
@@ -65,32 +64,23 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("transaction_id"), F.lit(buckets)).cast("int")
-
-
-def merge_versions(lake: Lake, versions: DataFrame, buckets: int = DEFAULT_BUCKETS, name: str = CURRENT) -> None:
+def merge_versions(lake: Lake, versions: DataFrame, name: str = CURRENT, max_parts: int = 8) -> None:
     """Merge a batch of versions into the current table, newest wins.
 
-    Only the id buckets the batch touches are read and rewritten; the merged
-    buckets are staged in the shared folder first, so the table is never read
-    and overwritten by the same job.
+    The batch is stored as one more part of the table, so a merge writes in
+    proportion to the batch; readers pick the latest version of each id. After
+    ``max_parts`` parts the table is rewritten as one. A batch stored twice
+    changes nothing.
     """
-    incoming = latest_versions(versions).withColumn("id_bucket", _bucket(buckets))
-    if not lake.exists(name):
-        lake.overwrite(incoming, name, partition_by=["id_bucket"])
-        return
-    touched = [r.id_bucket for r in incoming.select("id_bucket").distinct().collect()]
-    current = lake.read(name).filter(F.col("id_bucket").isin(touched))
-    # Older tables may predate a column (such as channel); pad it as NULL.
-    for c in incoming.columns:
-        if c not in current.columns:
-            current = current.withColumn(c, F.lit(None).cast(incoming.schema[c].dataType))
-    both = current.select(*incoming.columns).unionByName(incoming)
-    merged = latest_per_key(both, "transaction_id", _version_order())
-    lake.replace_from_self(merged.select(*incoming.columns), name, ["id_bucket"], partitions_only=True)
+    lake.add_part(latest_versions(versions), name)
+    if lake.count_parts(name) > max_parts:
+        lake.overwrite_parts(_latest_stored(lake, name), name)
+
+
+def _latest_stored(lake: Lake, name: str) -> DataFrame:
+    return latest_per_key(lake.read_parts(name), "transaction_id", _version_order())
 
 
 def read_current(lake: Lake, name: str = CURRENT) -> DataFrame:
     """The current table in its published columns."""
-    return lake.read(name).select(*CURRENT_COLUMNS)
+    return _latest_stored(lake, name).select(*CURRENT_COLUMNS)

@@ -9,6 +9,7 @@ shared storage every executor can reach.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,13 +53,35 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _files(self, name: str):
+        hpath = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return hpath.getFileSystem(self.spark._jsc.hadoopConfiguration()), hpath
+
     def exists(self, name: str) -> bool:
-        jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        """Whether the table is stored. A replacement that stopped between its
+        two renames is undone first, so the table is the old or the new one."""
+        fs, table = self._files(name)
+        if not fs.exists(table):
+            _, kept = self._files(f"_previous/{name}")
+            if fs.exists(kept):
+                versions = sorted(fs.listStatus(kept), key=lambda v: v.getPath().getName())
+                if versions:
+                    fs.rename(versions[-1].getPath(), table)
+        return fs.exists(table)
+
+    def _publish(self, staged: str, name: str) -> None:
+        """Make a completely written folder the table; the old one stays in ``_previous``."""
+        fs, table = self._files(name)
+        if self.exists(name):
+            fs.mkdirs(self._files(f"_previous/{name}")[1])
+            if not fs.rename(table, self._files(f"_previous/{name}/{time.time_ns():020d}")[1]):
+                raise OSError(f"cannot set {self.path(name)} aside")
+        fs.mkdirs(table.getParent())
+        if not fs.rename(self._files(staged)[1], table):
+            raise OSError(f"cannot publish {self.path(name)}")
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        self.exists(name)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
@@ -68,14 +91,18 @@ class Lake:
         return self.read(name).schema if self.exists(name) else None
 
     def overwrite(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
-        """Replace every row of the table with ``df``."""
-        writer = df.write.mode("overwrite")
+        """Replace every row of the table with ``df``, which may read the table itself.
+
+        The rows are written to a folder of their own and take the table's place
+        only when complete. Replaced versions stay below ``_previous`` until
+        the lake's owner clears them.
+        """
+        staged = f"_staging/{name}-{uuid.uuid4().hex}"
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-
-    def append(self, df: DataFrame, name: str) -> None:
-        df.write.mode("append").parquet(self.path(name))
+        writer.parquet(self.path(staged))
+        self._publish(staged, name)
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
         """Rewrite only the partitions that ``df`` holds rows for.
@@ -105,35 +132,28 @@ class Lake:
         # overwrite is not a read of the path being replaced.
         self.overwrite(_padded(df, old), name)
 
-    def replace_from_self(
-        self,
-        df: DataFrame,
-        name: str,
-        partition_by: list[str] | None = None,
-        partitions_only: bool = False,
-    ) -> None:
-        """Replace a table (or, with ``partitions_only``, the partitions ``df``
-        holds) with rows computed from the table itself.
-
-        The rows are written to a staging folder first, so the table is never
-        read and overwritten by the same job, and lost executors recompute
-        from the staged copy rather than from a half-replaced table. The
-        staging folder, made by this call, is removed once the table is
-        replaced.
-        """
-        staging = f"_staging/{name}-{uuid.uuid4().hex}"
-        self.overwrite(df, staging, partition_by)
-        staged = self.read(staging)
-        if partitions_only:
-            self.overwrite_partitions(staged, name, partition_by or [])
-        else:
-            self.overwrite(staged, name, partition_by)
-        self._remove(staging)
-
-    def _remove(self, name: str) -> None:
-        jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        hpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(hpath, True)
+    # A table in parts grows by whole folders ``<name>/part=<time>``.
+
+    def add_part(self, df: DataFrame, name: str) -> None:
+        """Add rows to a table in parts; they appear only when completely written."""
+        staged = f"_staging/{name}-{uuid.uuid4().hex}"
+        df.write.parquet(self.path(staged))
+        self._publish(staged, f"{name}/part={time.time_ns():020d}")
+
+    def count_parts(self, name: str) -> int:
+        fs, table = self._files(name)
+        return len(fs.listStatus(table)) if self.exists(name) else 0
+
+    def read_parts(self, name: str) -> DataFrame:
+        """All rows of a table in parts; columns a part lacks are NULL."""
+        self.exists(name)
+        return self.spark.read.option("mergeSchema", True).parquet(self.path(name)).drop("part")
+
+    def overwrite_parts(self, df: DataFrame, name: str) -> None:
+        """Replace a table in parts by ``df`` as its only part."""
+        staged = f"_staging/{name}-{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.path(staged)}/part={time.time_ns():020d}")
+        self._publish(staged, name)
 
     def register_views(self, *names: str) -> None:
         """Expose stored tables to ``spark.sql`` under their own names."""
