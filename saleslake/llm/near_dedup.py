@@ -101,10 +101,10 @@ def group_near_duplicates(
     Documents are linked if their similarity reaches ``threshold``; groups are
     the connected components. Equal texts are compared once. At similarity 0.8,
     a pair shares no band with probability (1 - 0.8 ** rows) ** bands < 0.01 %.
-    First every document is checked against the least member of its buckets.
-    Buckets that still span several groups are then compared across groups:
-    member by member up to ``small`` members, else each member with one document
-    of every other group for each band. Blank texts stay alone. Rows that share
+    First every document is checked against the most central member of its
+    buckets. Buckets that still span several groups are then compared across
+    groups: member by member up to ``small`` members, else each member with the
+    most central documents of two groups. Blank texts stay alone. Rows that share
     an id are one document; NULL ids are replaced by a hash of the text.
     """
     text = text_or_empty()
@@ -117,28 +117,34 @@ def group_near_duplicates(
     signed = stage(docs.select("doc_id", node.alias("id"), digest(text).alias("text_key"), keys(text).alias("keys")), "signatures")
     distinct = signed.where("keys is not null").groupBy("text_key").agg(F.min("id").alias("node"), F.first("keys").alias("keys"))
     buckets = stage(distinct.select("node", F.explode("keys").alias("key")), "buckets")
-    reps = buckets.groupBy("key").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
-    shared = stage(buckets.join(reps, "key").select("key", "node", "a", "n"), "shared-buckets")
+    sizes = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    met = buckets.join(sizes, "key")
+    # Copies of one original keep most of its buckets, so the original sits in the fullest ones.
+    central = met.groupBy("node").agg(F.sum("n").alias("centrality"))
+    shared = stage(met.join(central, "node"), "shared-buckets")
+    reps = shared.groupBy("key").agg(F.min(F.struct(-F.col("centrality"), "node")).alias("r")).select("key", F.col("r.node").alias("rep"))
 
     involved = shared.select("node").distinct()
     texts = stage(
         docs.select(node.alias("node"), text.alias("text")).join(involved, "node", "left_semi").dropDuplicates(["node"]), "texts"
     )
-    star = shared.where("node <> a").select("a", F.col("node").alias("b")).distinct()
+    pair = [F.least("node", "rep").alias("a"), F.greatest("node", "rep").alias("b")]
+    star = stage(shared.join(reps, "key").where("node <> rep").select(*pair).distinct(), "star-pairs")
     links = stage(_verified(star, texts, threshold), "near-links")
     labels = stage(components(links), "groups")
 
-    labelled = shared.join(labels, "node", "left").select("key", "node", "n", F.coalesce("label", "node").alias("label"))
+    labelled = shared.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     mixed = labelled.groupBy("key").agg(F.min("label").alias("l1"), F.max("label").alias("l2")).where("l1 <> l2").select("key")
     open_ = stage(labelled.join(mixed, "key"), "open-buckets")
-    envoys = open_.groupBy("key", "label").agg(F.min_by("node", F.xxhash64("key", "node")).alias("other"))
-    few = open_.where(F.col("n") <= small).select("key", "label", F.col("node").alias("other"))
-    many = envoys.join(open_.where(F.col("n") > small).select("key").distinct(), "key", "left_semi")
-    others = few.unionByName(many.select("key", "label", "other")).withColumnRenamed("label", "other_label")
+    few = open_.where(F.col("n") <= small).select("key", F.col("node").alias("rep"), F.col("label").alias("rep_label"))
+    most = F.struct(-F.col("centrality"), "node", "label")
+    first = open_.where(F.col("n") > small).groupBy("key").agg(F.min(most).alias("r"))
+    first = first.select("key", F.col("r.node").alias("rep"), F.col("r.label").alias("rep_label"))
+    second = open_.join(first, "key").where("label <> rep_label").groupBy("key").agg(F.min(most).alias("r"))
+    second = second.select("key", F.col("r.node").alias("rep"), F.col("r.label").alias("rep_label"))
     across = (
-        open_.join(others, "key").where("label <> other_label")
-        .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        .join(star.select(F.col("a"), F.col("b")), ["a", "b"], "left_anti")
+        open_.join(few.unionByName(first).unionByName(second), "key").where("label <> rep_label")
+        .select(*pair).distinct().join(star, ["a", "b"], "left_anti")
     )
     more = stage(_verified(across, texts, threshold), "near-links")
     copies = signed.join(distinct.select("text_key", "node"), "text_key", "left").select(
