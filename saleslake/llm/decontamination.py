@@ -180,31 +180,39 @@ def _found_in_block(
     # Windows have the power of two next to the item's length.
     sizes = np.array([max(16, 1 << int(np.ceil(np.log2(0.75 * len(w))))) for w in item_words])
     by_window = {int(s): np.flatnonzero(sizes == s) for s in np.unique(sizes)}
-    shared = packed.sparkSession.sparkContext.broadcast((table.astype(np.float32), vectors.astype(np.float32), place, weights))
+    squares = weights.astype(np.float32) ** 2
+    item_squares = {}
+    for size, members in by_window.items():
+        item_squares[size] = np.zeros(BUCKETS, np.float32)
+        of_items = np.unique(np.concatenate([item_words[i] for i in members]))
+        item_squares[size][of_items] = squares[of_items]
+    shared = packed.sparkSession.sparkContext.broadcast(
+        (table.astype(np.float32), vectors.astype(np.float32), place, squares, item_squares)
+    )
 
     def matches(every: np.ndarray) -> Iterator[tuple]:
-        table, vectors, place, weights = shared.value
+        table, vectors, place, squares, item_squares = shared.value
         reach = 2 * max(by_window)
         for at in range(0, len(every), PIECE_WORDS):
             words = every[at : at + PIECE_WORDS + reach]
-            squares, own = weights[words].astype(np.float64) ** 2, np.flatnonzero(place[words] >= 0)
-            norms = np.append(0, np.cumsum(squares))
-            inside = np.append(0, np.cumsum(squares[own]))
+            norms = np.append(0, np.cumsum(squares[words], dtype=np.float64))
             sums = None
             for size, members in by_window.items():
                 last = max(len(words) - size, 0)
                 starts = np.append(np.arange(0, last, size // 4), last)
                 ends = np.minimum(starts + size, len(words))
                 norm = norms[ends] - norms[starts]
-                low, high = np.searchsorted(own, starts), np.searchsorted(own, ends)
-                # A window's cosine to any item is at most the weight of item words in it.
-                open_ = np.flatnonzero(inside[high] - inside[low] >= min_cosine**2 * norm)
+                # A window's cosine to any item is at most the weight of these items' words in it.
+                inside = np.append(0, np.cumsum(item_squares[size][words], dtype=np.float64))
+                open_ = np.flatnonzero(inside[ends] - inside[starts] >= min_cosine**2 * norm)
                 if not len(open_):
                     continue
                 if sums is None:
-                    sums = np.zeros((len(own) + 1, rank))
-                    np.cumsum(table[place[words[own]]], axis=0, dtype=np.float64, out=sums[1:])
-                near = (sums[high[open_]] - sums[low[open_]]) @ vectors[members].T / np.sqrt(norm[open_] + 1e-9)[:, None]
+                    own = np.flatnonzero(place[words] >= 0)
+                    sums = np.zeros((len(own) + 1, rank), np.float32)
+                    np.cumsum(table[place[words[own]]], axis=0, out=sums[1:])
+                low, high = np.searchsorted(own, starts[open_]), np.searchsorted(own, ends[open_])
+                near = (sums[high] - sums[low]) @ vectors[members].T / np.sqrt(norm[open_] + 1e-9)[:, None]
                 for i, j in np.argwhere(near >= min_cosine):
                     item, start = members[j], starts[open_[i]]
                     a = item_words[item]
