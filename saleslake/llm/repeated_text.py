@@ -71,15 +71,20 @@ def anchored_runs(text: bytes, length: int, rolling: Rolling) -> Iterator[tuple[
 def repeated_starts(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """Which of ``starts`` begin a string of ``length`` bytes that another start begins too.
 
-    Ranks of suffixes by their first 1, 2, 4 ... bytes; each doubling sorts
-    pairs of ranks. Suffixes of equal rank are one interval of the suffix array.
+    Prefix doubling: suffixes are numbered by their first 8, 16, 32 ... bytes, each
+    time from pairs of numbers. Suffixes with the same number form one interval
+    of the suffix array, whose common prefix has ``length`` bytes.
     """
-    rank, known = data.astype(np.int64), 1
+    padded = np.append(data, np.zeros(8, np.uint8)).astype(np.uint64)
+    paired = np.zeros(len(data), np.uint64)
+    for i in range(8):
+        paired = (paired << np.uint64(8)) | padded[i : i + len(data)]
+    rank, known = pd.factorize(paired)[0].astype(np.int64), 8
     while known < length:
         step = min(known, length - known)
         paired = rank.copy()
         paired[:-step] = rank[:-step] * (rank.max() + 1) + rank[step:]
-        rank = np.unique(paired, return_inverse=True)[1]
+        rank = pd.factorize(paired)[0].astype(np.int64)
         known += step
     own = rank[starts]
     return np.bincount(own)[own] > 1
