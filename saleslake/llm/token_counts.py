@@ -54,11 +54,13 @@ def count_document_tokens(spark: SparkSession, path: str, separator: int, block_
         F.coalesce(F.sum("n_ends").over(before), F.lit(0)).alias("seen"),
         (F.coalesce(F.max("last").over(before), F.lit(-1)) + 1).alias("open"),
     )
+    # Each end is paired with the place after the end before it.
+    starts = F.slice(F.concat(F.array("open"), F.transform("ends", lambda e: e + 1)), F.lit(1), F.size("ends"))
     ended = found.join(carried, ["file", "block"]).select(
-        "file", "seen", F.concat(F.array("open"), F.transform("ends", lambda e: e + 1)).alias("starts"), F.posexplode("ends").alias("i", "end")
+        "file", "seen", F.posexplode(F.arrays_zip(starts.alias("start"), F.col("ends").alias("end"))).alias("i", "d")
     ).select(
-        "file", (F.col("seen") + F.col("i")).alias("position"), F.get("starts", F.col("i")).alias("start"),
-        (F.col("end") - F.get("starts", F.col("i"))).alias("n_tokens"), F.lit(True).alias("ended"),
+        "file", (F.col("seen") + F.col("i")).alias("position"), "d.start",
+        (F.col("d.end") - F.col("d.start")).alias("n_tokens"), F.lit(True).alias("ended"),
     )
     tails = edges.groupBy("file").agg(F.sum("n_ends").alias("position"), (F.coalesce(F.max("last"), F.lit(-1)) + 1).alias("start"))
     tails = tails.join(files, "file").where(F.col("n") > F.col("start")).select(
