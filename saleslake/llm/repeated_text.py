@@ -5,8 +5,8 @@ the least hash. Equal strings have equal anchors at equal places, so documents
 only need to meet by anchor. Starts with one anchor form a run, about 85 bytes
 apart; runs whose whole surroundings are equal repeat as a whole and are settled
 by counting hashes. Only the others, at the edges of repeats, are compared as
-bytes: their suffixes are sorted by prefix doubling, and the groups with common
-prefixes of 200 bytes are the repeats, with all their occurrences.
+bytes: their suffixes are sorted, and a scan of the common prefixes walks the tree
+of suffix intervals and gives every maximal repeat with all its occurrences.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from saleslake.llm.hashing import mix
 ANCHOR = 32
 PIECE = 1 << 20
 PLACE = np.uint64((1 << 21) - 1)
+#: Stands for the byte on the left where there is none, or where several differ.
+OPEN = -1
 RUNS = "key long, start int, n_starts int, place int, anchor long, around long"
 
 
@@ -68,12 +70,10 @@ def anchored_runs(text: bytes, length: int, rolling: Rolling) -> Iterator[tuple[
         yield first + at, n, spot - first, hashes[spot].view(np.int64), around.view(np.int64)
 
 
-def repeated_starts(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """Which of ``starts`` begin a string of ``length`` bytes that another start begins too.
+def prefix_classes(data: np.ndarray, length: int) -> np.ndarray:
+    """Number every suffix so that equal first ``length`` bytes get equal numbers.
 
-    Prefix doubling: suffixes are numbered by their first 8, 16, 32 ... bytes, each
-    time from pairs of numbers. Suffixes with the same number form one interval
-    of the suffix array, whose common prefix has ``length`` bytes.
+    Doubles the known prefix, from 8 bytes on, by numbering pairs of numbers.
     """
     padded = np.append(data, np.zeros(8, np.uint8)).astype(np.uint64)
     paired = np.zeros(len(data), np.uint64)
@@ -86,8 +86,83 @@ def repeated_starts(data: np.ndarray, starts: np.ndarray, length: int) -> np.nda
         paired[:-step] = rank[:-step] * (rank.max() + 1) + rank[step:]
         rank = pd.factorize(paired)[0].astype(np.int64)
         known += step
-    own = rank[starts]
-    return np.bincount(own)[own] > 1
+    return rank
+
+
+def branching_suffixes(data: np.ndarray, starts: np.ndarray, left: np.ndarray, length: int) -> np.ndarray:
+    """Places in ``starts`` whose first ``length`` bytes recur after different left bytes.
+
+    Where all suffixes of a class have the same byte on their left, so have all
+    intervals below it, and none of those is a maximal repeat.
+    """
+    own = prefix_classes(data, length)[starts]
+    twice = np.flatnonzero(np.bincount(own)[own] > 1)
+    twice = twice[np.argsort(own[twice], kind="stable")]
+    if not len(twice):
+        return twice
+    first = np.flatnonzero(np.append(True, np.diff(own[twice]) != 0))
+    low, high = (f.reduceat(left[twice], first) for f in (np.minimum, np.maximum))
+    return twice[np.repeat((low != high) | (low == OPEN), np.diff(np.append(first, len(twice))))]
+
+
+def common_prefixes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Bytes that each suffix shares with the one before it; 0 for the first."""
+    shared, width = np.zeros(len(starts), np.int64), int(sizes.max(initial=0))
+    views = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(width, np.uint8)), width)
+    for at in range(1, len(starts), 1 << 15):
+        here = slice(at, at + (1 << 15))
+        before = slice(at - 1, min(at - 1 + (1 << 15), len(starts) - 1))
+        differ = views[starts[here]] != views[starts[before]]
+        same = np.where(differ.any(axis=1), differ.argmax(axis=1), width)
+        shared[here] = np.minimum(same, np.minimum(sizes[here], sizes[before]))
+    return shared
+
+
+def maximal_intervals(shared: list[int], left: list[int], length: int) -> Iterator[tuple[int, int, int]]:
+    """(common, first, end) of each maximal repeat, from one scan with a stack.
+
+    The intervals of suffixes with a common prefix form a tree; the stack holds
+    the open ones, each with the byte on the left of all its suffixes, or OPEN
+    once these differ. An interval closes where the common prefix gets shorter.
+    It cannot be extended to the right; if its left bytes differ, not to the
+    left either.
+    """
+    held: list[list[int]] = []
+    for i, depth in enumerate([*shared[1:], 0]):
+        first, seen = i, left[i]
+        while held and held[-1][0] > depth:
+            common, first, before = held.pop()
+            seen = before if before == seen else OPEN
+            if seen == OPEN:
+                yield common, first, i + 1
+        if held and held[-1][0] == depth:
+            held[-1][2] = seen if held[-1][2] == seen else OPEN
+        elif depth >= length:
+            held.append([depth, first, seen])
+
+
+def maximal_repeats(texts: list[bytes], length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(common, owners, offsets): each maximal repeat of ``length`` bytes or more, with all places.
+
+    A repeat is maximal if its occurrences agree neither on the byte before nor
+    on the one after. The suffixes are sorted, and their common prefixes scanned.
+    """
+    joined = b"".join(texts)
+    data, sizes = np.frombuffer(joined, dtype=np.uint8), np.array([len(t) for t in texts])
+    n, begins = np.maximum(sizes - length + 1, 0), np.cumsum(sizes) - sizes
+    if not n.sum():
+        return
+    owner = np.repeat(np.arange(len(texts)), n)
+    offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    starts = begins[owner] + offset
+    left = np.where(offset > 0, data[starts - 1].astype(np.int64), OPEN)
+    chosen = branching_suffixes(data, starts, left, length)
+    suffixes = [joined[a:b] for a, b in zip(starts[chosen].tolist(), (begins + sizes)[owner[chosen]].tolist())]
+    chosen = chosen[sorted(range(len(chosen)), key=suffixes.__getitem__)]
+    shared = common_prefixes(data, starts[chosen], sizes[owner[chosen]] - offset[chosen])
+    if len(chosen):
+        for common, first, end in maximal_intervals(shared.tolist(), left[chosen].tolist(), length):
+            yield common, owner[chosen[first:end]], offset[chosen[first:end]]
 
 
 def find_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -129,15 +204,11 @@ def find_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def settle(rows: pd.DataFrame) -> pd.DataFrame:
-            data = np.frombuffer(b"".join(rows["bytes"]), dtype=np.uint8)
-            sizes = rows["bytes"].map(len).to_numpy()
-            n = sizes - length + 1
-            owner = np.repeat(np.arange(len(rows)), n)
-            offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            twice = repeated_starts(data, np.repeat(np.cumsum(sizes) - sizes, n) + offset, length)
-            spans = pd.DataFrame({"owner": owner[twice], "offset": offset[twice]}).groupby("owner")["offset"].agg(["min", "max"])
-            found = rows.iloc[spans.index][["anchor", "around"]].assign(low=spans["min"].to_numpy(), high=spans["max"].to_numpy())
-            return found[rows["asks"].iloc[spans.index].to_numpy()]
+            low, high = np.full(len(rows), length), np.full(len(rows), -1)
+            for common, owners, offsets in maximal_repeats(rows["bytes"].tolist(), length):
+                np.minimum.at(low, owners, offsets)
+                np.maximum.at(high, owners, offsets + common - length)
+            return rows[["anchor", "around"]].assign(low=low, high=high)[rows["asks"].to_numpy() & (high >= 0)]
 
         held = None
         for batch in batches:

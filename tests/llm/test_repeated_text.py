@@ -22,6 +22,25 @@ def expected(texts, length):
     return out
 
 
+def test_maximal_repeats_of_short_texts():
+    rng = np.random.default_rng(3)
+    for _ in range(60):
+        texts = [bytes(rng.choice([0, 97, 98], rng.integers(0, 30)).astype(np.uint8)) for _ in range(5)]
+        places = {}
+        for owner, text in enumerate(texts):
+            for low in range(len(text)):
+                for high in range(low + 9, len(text) + 1):
+                    places.setdefault(text[low:high], []).append((owner, low))
+        expected = {}
+        for string, found in places.items():
+            before = {texts[o][i - 1] if i else (o, i) for o, i in found}
+            after = {texts[o][i + len(string)] if i + len(string) < len(texts[o]) else (o, i) for o, i in found}
+            if len(before) > 1 and len(after) > 1:
+                expected[string] = sorted(found)
+        got = [(texts[o[0]][at[0] : at[0] + n], sorted(zip(o, at))) for n, o, at in repeated_text.maximal_repeats(texts, 9)]
+        assert len(got) == len(expected) and dict(got) == expected
+
+
 def test_matches_all_strings(spark):
     rng = np.random.default_rng(7)
     new = lambda n: "".join(rng.choice(list("abcdé \n"), n))
