@@ -8,11 +8,13 @@ job writes are read back, so the returned frame reflects what was stored.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslake.operators import analytics, approx, cleansing, forecast, layers, marts, quality
-from saleslake.plans import incremental, ingest, merge, refresh
+from saleslake.operators import analytics, approx, cleansing, customers, forecast, layers, marts, quality
+from saleslake.plans import catalog, history, incremental, ingest, merge, refresh
 from saleslake.sources import landing_csv
 from saleslake.sources.files import read_source
 from saleslake.sources.tables import Lake
@@ -338,6 +340,15 @@ def infer_landing_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing_csv.infer_schema(landing_lines(spark, source_dir))
 
 
+def csv_to_gold_tables(spark: SparkSession, source_dir: str, schema: str | None = None) -> DataFrame:
+    """Go from the exports to catalog tables of every layer; the rows of the three Gold tables.
+
+    The tables are written to ``schema``, by default a new one.
+    """
+    bronze_rows = landing_csv.parse_exports(landing_lines(spark, source_dir))
+    return catalog.publish_layers(spark, bronze_rows, schema or f"sales_{uuid.uuid4().hex}")
+
+
 # --- Corrections, quarantine, schema evolution --------------------------------
 
 
@@ -354,6 +365,29 @@ def upsert_silver_amendments(spark: SparkSession, source_dir: str, lake: Lake |
     return merge.read_current(lake).orderBy("transaction_id")
 
 
+def transaction_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed rows and amendments as stamped versions of transactions."""
+    return merge.landed_versions(landing(spark, source_dir)).unionByName(
+        merge.amendment_versions(amendments(spark, source_dir))
+    )
+
+
+def transaction_version_history(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Store and return every version of each transaction with its period of validity."""
+    return _publish(_lake(spark, lake), history.version_history(transaction_versions(spark, source_dir)), history.HISTORY)
+
+
+def refresh_cleansed_layers(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Build cleansed Silver and Gold, corrections applied; the rows of the three Gold tables."""
+    return history.refresh_cleansed(_lake(spark, lake), transaction_versions(spark, source_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """How many customers first seen in a month buy again later, and what they spend."""
+    silver_rows = history.store_cleansed_silver(_lake(spark, lake), transaction_versions(spark, source_dir))
+    return customers.cohort_retention(silver_rows).orderBy("cohort_month", "months_since")
+
+
 def overwrite_with_schema_merge(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store landed rows, then overwrite them with the amendment rows while
     keeping the stored columns; return the table as read back."""
