@@ -134,18 +134,27 @@ def judge_quality(
         "text-statistics",
     )
     usable = stats.where(~F.col("base_failed"))
-    large = (
+    large = stage(
         usable.where(F.col("source").isNotNull()).groupBy("g_lang", "source").count()
-        .where(F.col("count") >= min_group).select("g_lang", "source", F.col("source").alias("g_source"))
+        .where(F.col("count") >= min_group).select("g_lang", "source", F.col("source").alias("g_source")),
+        "large-groups",
     )
     rows = usable.select("g_lang", "source", *FEATURES).join(large, ["g_lang", "source"], "left").select(
         "g_lang", F.coalesce("g_source", F.lit("")).alias("g_source"), *FEATURES
     )
-    middle = rows.groupBy("g_lang", "g_source").agg(*[F.percentile_approx(a, 0.5, 1000).alias(f"m_{a}") for a in FEATURES])
+    # Stored, the few rows per group have a known size: they are broadcast while
+    # small, so a large group's documents stay spread over all tasks.
+    middle = stage(
+        rows.groupBy("g_lang", "g_source").agg(*[F.percentile_approx(a, 0.5, 1000).alias(f"m_{a}") for a in FEATURES]),
+        "group-medians",
+    )
     start = sum((((F.col(a) - F.col(f"m_{a}")) / floor) ** 2 for a, floor in FEATURES.items()), F.lit(0.0))
     measured = rows.join(middle, ["g_lang", "g_source"]).select(*rows.columns, start.alias("distance"))
     for _ in range(steps):
-        reach = measured.groupBy("g_lang", "g_source").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("reach"))
+        reach = stage(
+            measured.groupBy("g_lang", "g_source").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("reach")),
+            "group-reach",
+        )
         fit = stage(
             _fitted(measured.join(reach, ["g_lang", "g_source"]), F.col("distance") <= F.col("reach")), "group-fit"
         )
