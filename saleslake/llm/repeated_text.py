@@ -188,7 +188,9 @@ def find_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     texts = docs.select(key.alias("key"), text.cast("binary").alias("text"))
     runs = stage(texts.where(F.length("text") >= length).mapInPandas(runs_of, RUNS), "anchored-runs")
     met = runs.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("open")).where("n > 1")
-    shared = stage(runs.join(met.select("anchor", "open"), "anchor"), "shared-runs")
+    # Joined from storage, so that adaptive execution can split the runs of a frequent anchor.
+    met = stage(met.select("anchor", "open"), "met-anchors")
+    shared = stage(runs.join(met, "anchor"), "shared-runs")
     whole = shared.groupBy("anchor", "around").agg(
         F.count("*").alias("n"), F.max("n_starts").alias("n_starts"), F.max("open").alias("open"),
         F.min(F.struct("key", "start", "n_starts")).alias("one"),
