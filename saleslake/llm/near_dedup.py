@@ -10,6 +10,8 @@ similarity. Only the first few points of all shingles are ever generated.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,10 @@ from saleslake.llm.common import digest, stage, text_or_empty
 from saleslake.llm.components import components
 from saleslake.llm.hashing import batches_of_texts, mix, shingle_hashes, shingles_of_texts, unit
 
+#: Shingle frequencies are kept for this many ranges of hashes.
+RANGES = 1 << 18
+RANGE_SHIFT = np.uint64(46)
+
 
 def bag_signatures(shingles: np.ndarray, owners: np.ndarray, n: int, registers: int) -> np.ndarray:
     """Earliest point of each register for ``n`` multisets of shingle hashes.
@@ -93,6 +99,73 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     return pairs.join(one, "a").join(two, "b").where(similarity("text_a", "text_b") >= threshold).select("a", "b")
 
 
+def bag_elements(text: str) -> np.ndarray:
+    """One hash for each occurrence of a shingle: two multisets share as many as these sets do."""
+    kinds, counts = np.unique(shingle_hashes(text), return_counts=True)
+    copy = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return mix(np.repeat(kinds, counts) ^ mix(copy.astype(np.uint64)))
+
+
+def element_frequencies(texts: DataFrame) -> np.ndarray:
+    """How many of all elements fall into each of a fixed number of hash ranges."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(RANGES, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                places, n = np.unique(bag_elements(text) >> RANGE_SHIFT, return_counts=True)
+                total[places] += n
+        held = np.flatnonzero(total)
+        yield pd.DataFrame({"place": held, "n": total[held]})
+
+    rows = texts.select("text").mapInPandas(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    result = np.zeros(RANGES, np.int64)
+    result[rows["place"].to_numpy(dtype=np.int64)] = rows["n"]
+    return result
+
+
+def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of ``texts`` (node, label, text) with different labels that may reach the threshold.
+
+    Prefix filter: with all elements in one order, rare ones first, two texts
+    that reach the threshold share an element near the start of both. None is
+    missed, whatever the order; the rare ones first keep chance meetings few.
+    Of two texts the smaller one needs the shorter start, and their first shared
+    element must leave room for enough others.
+    """
+    common = texts.sparkSession.sparkContext.broadcast(element_frequencies(texts))
+    both = threshold / (1 + threshold)
+
+    def starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            parts = []
+            for text in batch["text"]:
+                own = bag_elements(text)
+                n = len(own)
+                own = own[np.lexsort((own, common.value[own >> RANGE_SHIFT]))][: n - int(np.ceil(threshold * n - 1e-6)) + 1]
+                parts.append((own, np.full(len(own), n), n - np.arange(len(own))))
+            kept = [len(own) for own, _, _ in parts]
+            element, size, rest = (np.concatenate(column) for column in zip(*parts))
+            yield pd.DataFrame({
+                "element": element.view(np.int64), "node": np.repeat(batch["node"].to_numpy(), kept),
+                "label": np.repeat(batch["label"].to_numpy(), kept), "size": size, "rest": rest,
+            })
+
+    found = stage(texts.mapInPandas(starts, "element long, node long, label long, size long, rest long"), "rare-shingles")
+    x, y = (found.select("element", *[F.col(c).alias(f"{c}_{side}") for c in found.columns[1:]]) for side in "xy")
+    needed = both * (F.col("size_x") + F.col("size_y")) - 1e-6
+    return (
+        x.where(F.col("rest_x") >= 2 * both * F.col("size_x") - 1e-6)
+        .join(
+            y,
+            (x["element"] == y["element"]) & (F.col("label_x") != F.col("label_y"))
+            & (F.struct("size_x", "node_x") < F.struct("size_y", "node_y"))
+            & (F.least("rest_x", "rest_y") >= needed) & (F.col("size_x") >= needed),
+        )
+        .select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).distinct()
+    )
+
+
 def group_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, bands: int = 24, rows: int = 5, small: int = 64
 ) -> DataFrame:
@@ -102,9 +175,11 @@ def group_near_duplicates(
     the connected components. Equal texts are compared once. At similarity 0.8,
     a pair shares no band with probability (1 - 0.8 ** rows) ** bands < 0.01 %.
     First every document is checked against the most central member of its
-    buckets. Buckets that still span several groups are then compared across
-    groups: member by member up to ``small`` members, else each member with the
-    most central documents of two groups. Blank texts stay alone. Rows that share
+    buckets. Where a bucket of over ``small`` members still spans several groups,
+    each member is checked against the most central documents of two of them;
+    this only joins large groups early. The members of all buckets that span
+    several groups are then compared across groups by their rare shingles,
+    which finds every pair left. Blank texts stay alone. Rows that share
     an id are one document; NULL ids are replaced by a hash of the text.
     """
     text = text_or_empty()
@@ -136,22 +211,26 @@ def group_near_duplicates(
     labelled = shared.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     mixed = labelled.groupBy("key").agg(F.min("label").alias("l1"), F.max("label").alias("l2")).where("l1 <> l2").select("key")
     open_ = stage(labelled.join(mixed, "key"), "open-buckets")
-    few = open_.where(F.col("n") <= small).select("key", F.col("node").alias("rep"), F.col("label").alias("rep_label"))
     most = F.struct(-F.col("centrality"), "node", "label")
     first = open_.where(F.col("n") > small).groupBy("key").agg(F.min(most).alias("r"))
     first = first.select("key", F.col("r.node").alias("rep"), F.col("r.label").alias("rep_label"))
     second = open_.join(first, "key").where("label <> rep_label").groupBy("key").agg(F.min(most).alias("r"))
     second = second.select("key", F.col("r.node").alias("rep"), F.col("r.label").alias("rep_label"))
     across = (
-        open_.join(few.unionByName(first).unionByName(second), "key").where("label <> rep_label")
+        open_.join(first.unionByName(second), "key").where("label <> rep_label")
         .select(*pair).distinct().join(star, ["a", "b"], "left_anti")
     )
     more = stage(_verified(across, texts, threshold), "near-links")
+    labels = stage(components(labels.toDF("a", "b").unionByName(more)), "groups")
+    members = open_.select("key", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    apart = members.groupBy("key").agg(F.min("label").alias("l1"), F.max("label").alias("l2")).where("l1 <> l2").select("key")
+    left = stage(members.join(apart, "key").select("node", "label").distinct().join(texts, "node"), "texts-apart")
+    rest = stage(_verified(stage(similar_pairs(left, threshold), "rare-pairs"), texts, threshold), "near-links")
     copies = signed.join(distinct.select("text_key", "node"), "text_key", "left").select(
         F.col("id").alias("a"), F.coalesce("node", "id").alias("b")
     )
     # Within a group, copies link to the text's first document, so they form stars.
-    final = components(links.unionByName(more).unionByName(copies))
+    final = components(labels.toDF("a", "b").unionByName(rest).unionByName(copies))
     return signed.select("doc_id", "id").join(final, F.col("id") == F.col("node"), "left").select(
         "doc_id", F.coalesce("label", "id").alias("group_id")
     )

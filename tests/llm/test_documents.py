@@ -64,6 +64,16 @@ def test_near_duplicate_groups(spark):
     assert near_dedup.group_near_duplicates(doc_frame(spark, [])).count() == 0
 
 
+def test_near_pairs_within_a_large_family_of_pages(spark):
+    template, texts = prose(50, 304), []
+    for pair in range(450):
+        shared = prose(2000 + pair, 16)
+        texts += [" ".join(template + shared + prose(4000 + 2 * pair + k, 34)) for k in range(2)]
+    assert near_dedup.bag_similarity(texts[0], texts[1]) > 0.8 > 0.76 > near_dedup.bag_similarity(texts[0], texts[2])
+    rows = near_dedup.group_near_duplicates(doc_frame(spark, texts)).collect()
+    assert {r.doc_id: r.group_id for r in rows} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_components_of_chains(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)]
     got = {r.node: r.label for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
