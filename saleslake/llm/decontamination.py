@@ -153,7 +153,7 @@ def find_benchmark_items(
         items.where("item_id is not null and length(words) >= 10").withColumn("block", F.floor(place / block_items)), "item-words"
     )
     # Squared: a few rare words tell more about a passage than many common ones.
-    weights = inverse_frequencies(packed) ** 2
+    weights = inverse_frequencies(packed)
     found = docs.sparkSession.createDataFrame([], MATCHES)
     for block in range((items.agg(F.max("block")).first()[0] or 0) + 1):
         found = found.unionByName(_found_in_block(packed, items.where(F.col("block") == block), weights, rank, min_cosine, min_common, min_common_with_answer))

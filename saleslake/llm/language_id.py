@@ -45,17 +45,22 @@ class LanguageModel:
         return total.tolist()
 
 
-def fit_languages(labelled: DataFrame, sample_docs: int = 2000, sample_chars: int = 5000) -> LanguageModel:
-    """Fit on about ``sample_docs`` rows of (lang, text), at most ``sample_chars`` of each.
+def fit_languages(labelled: DataFrame, docs_per_language: int = 500, sample_chars: int = 5000) -> LanguageModel:
+    """Fit on about ``docs_per_language`` different texts of each language in (lang, text).
 
-    The sample is a hash share of the rows, so it has the same size at any scale.
+    At most ``sample_chars`` of each text are read. A language with fewer texts
+    is fitted on all of them, however small its share of the rows.
     """
-    labelled = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 2))
-    share = min(1.0, sample_docs / max(labelled.select("lang").count(), 1))
+    labelled = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 2)).select("lang", "text")
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()
+    if not sizes:
+        return LanguageModel([], np.zeros((0, BUCKETS), np.float32))
+    shares = F.create_map(*[F.lit(x) for r in sizes for x in (r.lang, min(1.0, docs_per_language / r.n))])
+    # Texts are picked by their hash, so copies are picked together and then count once.
     rows = (
-        labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+        labelled.where(F.xxhash64("text") / 2.0**64 + 0.5 <= shares[F.col("lang")])
         .select("lang", F.substring("text", 1, sample_chars).alias("text"))
-        .limit(4 * sample_docs)
+        .distinct()
         .collect()
     )
     languages = sorted({r.lang for r in rows})

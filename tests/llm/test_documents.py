@@ -25,6 +25,17 @@ def test_languages_on_held_out_documents(spark, data_root):
     assert sum(r.lang == r.language for r in rows) >= 0.98 * len(rows)
 
 
+def test_rare_languages_are_fitted(spark):
+    common = spark.range(40_000).select(
+        F.when(F.col("id") % 2 == 0, "en").otherwise("de").alias("lang"),
+        F.concat(F.when(F.col("id") % 2 == 0, "the cat and the dog ").otherwise("der Hund und die Katze "), "id").alias("text"),
+    )
+    rare = spark.createDataFrame([("fi", f"kissa ja koira {i}") for i in range(4)], "lang string, text string")
+    model = language_id.fit_languages(common.unionByName(rare))
+    assert model.languages == ["de", "en", "fi"]
+    assert max(zip(model.likelihoods("koira ja kissa"), model.languages))[1] == "fi"
+
+
 def test_other_evidence_decides_where_the_text_does_not(spark):
     texts = ["the cat and the dog"] * 30 + ["der Hund und die Katze"] * 30 + ["x", "x", None, " ", "x"]
     langs = ["en"] * 30 + ["de"] * 30 + ["de", None, "de", "en", "xx"]
