@@ -129,7 +129,7 @@ def find_benchmark_items(
     benchmark: DataFrame,
     rank: int = 192,
     block_items: int = 256,
-    min_cosine: float = 0.45,
+    min_cosine: float = 0.35,
     min_common: float = 0.7,
     min_common_with_answer: float = 0.5,
 ) -> DataFrame:
@@ -152,7 +152,7 @@ def find_benchmark_items(
     items = stage(
         items.where("item_id is not null and length(words) >= 10").withColumn("block", F.floor(place / block_items)), "item-words"
     )
-    # Squared: a few rare words tell more about a passage than many common ones.
+    # Not squared: a few rare words put into an item must not hide the rest of it.
     weights = inverse_frequencies(packed)
     found = docs.sparkSession.createDataFrame([], MATCHES)
     for block in range((items.agg(F.max("block")).first()[0] or 0) + 1):

@@ -105,6 +105,20 @@ def test_benchmark_items_are_found_reworded(spark):
     assert decontamination.find_benchmark_items(docs.limit(0), benchmark).count() == 0
 
 
+def test_items_reworded_with_rare_words_are_found(spark):
+    common = lambda seed, n: [f"c{x}" for x in np.random.default_rng(seed).integers(0, 300, n)]
+    items = [common(1000 + i, 30) for i in range(20)]
+    texts = [common(i, 120) for i in range(40)]
+    for i, item in enumerate(items):
+        texts[i][50:50] = [f"rare{i}x{k}" if k % 5 == 2 else w for k, w in enumerate(item)]
+    codes = [decontamination.word_buckets([" ".join(w) for w in ws]) for ws in (texts, items)]
+    want = {(d, i) for d, b in enumerate(codes[0]) for i, a in enumerate(codes[1]) if decontamination.common_subsequence(a, b) >= 0.7 * len(a)}
+    assert {(i, i) for i in range(20)} <= want
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    got = decontamination.find_benchmark_items(doc_frame(spark, [" ".join(t) for t in texts]), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == want
+
+
 def test_common_subsequence():
     for seed in range(30):
         a, b = (np.random.default_rng(seed + k).integers(0, 6, 20 + k) for k in (0, 90))
