@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslake.operators import analytics, approx, cleansing, customers, forecast, layers, marts, quality
+from saleslake.operators import analytics, approx, baskets, cleansing, customers, forecast, layers, marts, quality
 from saleslake.plans import catalog, history, incremental, ingest, merge, refresh
 from saleslake.sources import landing_csv
 from saleslake.sources.files import read_source
@@ -335,6 +335,14 @@ def landing_bad_lines(spark: SparkSession, source_dir: str, lake: Lake | None =
     return lake.read(ingest.LANDING_QUARANTINE).select("file_name", "line_no", "problem")
 
 
+def reconcile_files_to_bronze(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Ingest the exports, then compare each file with what Bronze holds of it."""
+    lake = _lake(spark, lake)
+    lines = landing_lines(spark, source_dir)
+    ingest.ingest_landing(lake, lines)
+    return ingest.reconcile_files(lake, lines)
+
+
 def infer_landing_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Column names and inferred types of the exports."""
     return landing_csv.infer_schema(landing_lines(spark, source_dir))
@@ -388,6 +396,18 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str, lake: Lake |
     return customers.cohort_retention(silver_rows).orderBy("cohort_month", "months_since")
 
 
+def cross_sell_pairs(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Products that at least 1% of customers bought together, and their lift."""
+    silver_rows = history.store_cleansed_silver(_lake(spark, lake), transaction_versions(spark, source_dir))
+    return baskets.cross_sell_pairs(silver_rows)
+
+
+def customer_value_scores(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Scores of every customer for how recently, how often and for how much they buy."""
+    silver_rows = history.store_cleansed_silver(_lake(spark, lake), transaction_versions(spark, source_dir))
+    return customers.value_scores(silver_rows)
+
+
 def overwrite_with_schema_merge(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store landed rows, then overwrite them with the amendment rows while
     keeping the stored columns; return the table as read back."""
@@ -417,17 +437,21 @@ def gold_daily_incremental(spark: SparkSession, source_dir: str, lake: Lake | No
     return out.orderBy(F.col("transaction_date").asc_nulls_first())
 
 
-def daily_incremental_refresh(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Catch up on all landing days that are not stored yet, then rerun the last
-    day, which must change nothing; the five tables' counts.
+def daily_incremental_refresh(
+    spark: SparkSession, source_dir: str, lake: Lake | None = None, daily_runs: int = 3
+) -> DataFrame:
+    """One run for each of the last ``daily_runs`` landing days, in order, then the last day
+    again, which must change nothing; the five tables' counts.
 
-    Every run takes the same path, whether one day is new or many are.
+    Earlier days that are not stored yet are loaded by one run before, as when the
+    refresh is first set up. Every run takes the same path.
     """
     lake = _lake(spark, lake)
     rows = landing(spark, source_dir)
-    days = incremental.landing_days(rows)
     stored = incremental.stored_days(lake)
-    for run in ([d for d in days if d not in stored], days[-1:]):
+    days = [d for d in incremental.landing_days(rows) if d not in stored]
+    first, daily = days[: max(len(days) - daily_runs, 0)], days[max(len(days) - daily_runs, 0) :]
+    for run in (first, *[[d] for d in daily], daily[-1:]):
         if run:
             incremental.refresh_landing_days(lake, rows, run)
     return quality.table_counts(incremental.layer_tables(lake))

@@ -8,6 +8,8 @@ more than any other. Distinct counts stay exact.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,56 +97,92 @@ def order_daily_sales(silver_orders: DataFrame) -> DataFrame:
     )
 
 
-def daily_partials(silver: DataFrame) -> DataFrame:
-    """Mergeable per-date partial aggregates of some Silver rows.
+# --- Mergeable state ----------------------------------------------------------------
+
+GOLD_DAILY = "gold_daily_sales"
+GOLD_CATEGORY = "gold_category_summary"
+GOLD_SALESPERSON = "gold_salesperson_ranking"
+
+#: Each Gold table's keys, columns, and the column that each distinct count is over.
+GOLD_TABLES = {
+    GOLD_DAILY: (["transaction_date"], GOLD_DAILY_COLUMNS, {"unique_customers": "customer_id"}),
+    GOLD_CATEGORY: (["category"], GOLD_CATEGORY_COLUMNS, {"unique_customers": "customer_id", "unique_products": "product_name"}),
+    GOLD_SALESPERSON: (["sales_person", "region"], GOLD_SALESPERSON_COLUMNS, {"unique_customers": "customer_id"}),
+}
+
+
+def _gold_key(table: str) -> Column:
+    """A Gold row's table and keys in one value that equals itself also where keys are NULL."""
+    keys = GOLD_TABLES[table][0]
+    types = {"transaction_date": "date", "category": "string", "sales_person": "string", "region": "string"}
+    return F.struct(
+        F.lit(table).alias("gold"), *[F.col(c) if c in keys else F.lit(None).cast(t).alias(c) for c, t in types.items()]
+    )
+
+
+def gold_sums(silver: DataFrame, tables: Sequence[str] = tuple(GOLD_TABLES), also: Sequence[str] = ()) -> DataFrame:
+    """Partial sums of some Silver rows for each Gold row (``key``) they belong to.
 
-    Partials of disjoint row sets combine into the daily Gold measures with
-    ``daily_from_partials``; distinct customers need the pairs from
-    ``daily_customer_pairs`` because distinct counts do not add up.
+    Sums of disjoint sets of rows merge into Gold with ``gold_from_state``. ``also`` names
+    columns that keep sets apart.
     """
-    return silver.groupBy("transaction_date").agg(
+    keyed = silver.withColumn("key", F.explode(F.array(*[_gold_key(t) for t in tables])))
+    return keyed.groupBy(*also, "key").agg(
         F.count("transaction_id").alias("id_count"),
-        F.sum("total_amount").alias("gross_sum"),
-        F.sum("net_sales_amount").alias("net_sum"),
+        *[F.sum(c).cast("decimal(28,2)").alias(n) for c, n in (("total_amount", "gross"), ("net_sales_amount", "net"), ("discount_amount", "discount"))],
         F.count("net_sales_amount").alias("net_count"),
-        F.sum("discount_amount").alias("discount_sum"),
-        F.sum("discount_rate").alias("rate_sum"),
+        F.sum("discount_rate").cast("decimal(19,4)").alias("rate"),
         F.count("discount_rate").alias("rate_count"),
+        F.sum("quantity").alias("quantity"),
+        F.count("quantity").alias("quantity_count"),
         F.max("total_amount").alias("gross_max"),
         F.min("total_amount").alias("gross_min"),
     )
 
 
-def daily_customer_pairs(silver: DataFrame) -> DataFrame:
-    """Distinct (transaction_date, customer_id) pairs with a known customer.
+def merged_sums(sums: DataFrame) -> DataFrame:
+    """One row of partial sums for each key."""
+    extremes = {"gross_max": F.max, "gross_min": F.min}
+    return sums.groupBy("key").agg(
+        *[extremes.get(c, F.sum)(c).cast(sums.schema[c].dataType).alias(c) for c in sums.columns if c != "key"]
+    )
+
 
-    However many rows one customer has on a date, it is one pair, so a hot
-    customer costs no more than any other.
+def gold_values(silver: DataFrame, tables: Sequence[str] = tuple(GOLD_TABLES), also: Sequence[str] = ()) -> DataFrame:
+    """Distinct values behind the distinct counts of each Gold row: (key, measure, value).
+
+    However often a customer buys, it is one row, so a hot customer costs no more than any other.
     """
-    return silver.filter(F.col("customer_id").isNotNull()).select("transaction_date", "customer_id").distinct()
+    held = [
+        F.struct(_gold_key(t).alias("key"), F.lit(m).alias("measure"), F.col(c).alias("value"))
+        for t in tables for m, c in GOLD_TABLES[t][2].items()
+    ]
+    rows = silver.select(*also, F.explode(F.array(*held)).alias("held")).select(*also, "held.*")
+    return rows.where("value is not null").distinct()
 
 
-def daily_from_partials(partials: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Daily Gold from partials and customer pairs of any number of row sets.
+def gold_from_state(sums: DataFrame, values: DataFrame) -> DataFrame:
+    """Gold rows (``key`` and the measures of all tables) from the state of any number of row sets.
 
-    Equal to ``daily_sales`` over the union of those rows: sums and counts
-    add, maxima and minima combine, means are rounded once at the end, and
-    distinct customers are counted over the union of the pairs.
+    Equal to the tables built from all those rows at once: sums and counts add, extremes
+    combine, means are rounded once at the end, and distinct values are counted over all sets.
     """
-    totals = partials.groupBy("transaction_date").agg(
+    totals = sums.groupBy("key").agg(
         F.sum("id_count").alias("transaction_count"),
-        F.sum("gross_sum").cast(AMOUNT_TYPE).alias("total_sales"),
-        F.sum("net_sum").cast(AMOUNT_TYPE).alias("net_sales"),
-        F.sum("discount_sum").cast(AMOUNT_TYPE).alias("total_discount"),
-        half_up_mean(F.sum("net_sum"), F.sum("net_count")).alias("avg_transaction_amount"),
-        half_up_mean(F.sum("rate_sum"), F.sum("rate_count")).alias("avg_discount_rate"),
+        *[F.sum(c).cast(AMOUNT_TYPE).alias(n) for c, n in (("gross", "total_sales"), ("net", "net_sales"), ("discount", "total_discount"))],
+        half_up_mean(F.sum("net"), F.sum("net_count")).alias("avg_transaction_amount"),
+        half_up_mean(F.sum("rate"), F.sum("rate_count")).alias("avg_discount_rate"),
+        half_up_mean(F.sum("quantity"), F.sum("quantity_count")).alias("avg_quantity"),
         F.max("gross_max").cast(AMOUNT_TYPE).alias("max_transaction_amount"),
         F.min("gross_min").cast(AMOUNT_TYPE).alias("min_transaction_amount"),
     )
-    customers = pairs.groupBy(F.col("transaction_date").alias("d")).agg(
-        F.count_distinct("customer_id").alias("unique_customers")
-    )
-    joined = totals.join(customers, totals["transaction_date"].eqNullSafe(customers["d"]), "left")
-    return joined.withColumn("unique_customers", F.coalesce("unique_customers", F.lit(0).cast("bigint"))).select(
-        *GOLD_DAILY_COLUMNS
-    )
+    counted = ("unique_customers", "unique_products")
+    distinct = values.select("key", "measure", "value").distinct()
+    counts = distinct.groupBy("key").agg(*[F.count_if(F.col("measure") == m).alias(m) for m in counted])
+    return totals.join(counts, "key", "left").withColumns({m: F.coalesce(m, F.lit(0).cast("bigint")) for m in counted})
+
+
+def rows_of_table(rows: DataFrame, table: str) -> DataFrame:
+    """Those rows of ``gold_from_state`` that belong to one Gold table, in its columns."""
+    keys, columns, _ = GOLD_TABLES[table]
+    return rows.where(F.col("key.gold") == table).select(*[F.col(f"key.{c}") if c in keys else F.col(c) for c in columns])

@@ -1,55 +1,37 @@
-"""Incremental refreshes that rewrite only the Gold rows new data touches.
-
-Two layouts serve two cadences:
-
-* ``gold_daily_from_batches`` (and the streaming daily Gold): each batch
-  stores its Silver rows, per-date partial aggregates and distinct
-  (date, customer) pairs in partitions named by the batch, the latter two
-  partitioned by sale month and clustered by date so reads prune to the
-  touched months. The dates a batch touches are rebuilt from all partials
-  and pairs of those dates, so distinct customer counts stay exact without
-  re-reading Silver rows. Daily Gold is a small table (one row per date): it
-  is rewritten copy-on-write, carrying every untouched date's stored row
-  over unchanged and replacing only the touched dates.
-* ``refresh_landing_days``: Bronze and Silver are stored in one partition per
-  landing day, so rerunning a day replaces its rows instead of adding them
-  twice. Gold rows of the touched dates, categories and seller-region pairs
-  are recomputed from Silver; untouched Gold rows are carried over as stored.
+"""Incremental refreshes that touch only the Gold rows new data belongs to.
+
+Each batch of Silver rows leaves its share of Gold as state: partial sums, and the
+distinct values behind the distinct counts. The Gold rows that a batch touches are
+merged again from the state of all batches, so they stay exact without reading
+older Silver rows. Two kinds of batches are kept:
+
+* numbered ones (a stream's micro-batches), each counted once however often it is
+  replayed, and merged into larger parts as they grow old;
+* landing days, any of which can be run again with corrected rows.
+
+Daily Gold is stored in one part for each sale month, so only months that a batch touches
+are rewritten.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DateType,
-    DecimalType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
 
 from saleslake.operators import layers, marts
-from saleslake.plans.refresh import BRONZE, GOLD_CATEGORY, GOLD_DAILY, GOLD_SALESPERSON, LAYER_TABLES, SILVER
-from saleslake.schemas import GOLD_CATEGORY_COLUMNS, GOLD_DAILY_COLUMNS, GOLD_SALESPERSON_COLUMNS
+from saleslake.operators.marts import GOLD_TABLES
+from saleslake.plans.refresh import BRONZE, GOLD_DAILY, LAYER_TABLES, SILVER
 from saleslake.sources.tables import Lake
 
 DEFAULT_CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
-GOLD_TABLES = {
-    GOLD_DAILY: (["transaction_date"], marts.daily_sales, GOLD_DAILY_COLUMNS),
-    GOLD_CATEGORY: (["category"], marts.category_summary, GOLD_CATEGORY_COLUMNS),
-    GOLD_SALESPERSON: (["sales_person", "region"], marts.salesperson_summary, GOLD_SALESPERSON_COLUMNS),
-}
-
-# Storage partition of date-keyed Silver: the first day of the sale month.
-SALE_MONTH = "sale_month"
+SUMS = "gold_state_sums"
+VALUES = "gold_state_values"
+TOUCHED_KEYS = "gold_touched_keys"
+TOUCHED_ROWS = "gold_touched_rows"
 
 
 def landing_day(ts: Column | str = "landed_at") -> Column:
@@ -58,154 +40,121 @@ def landing_day(ts: Column | str = "landed_at") -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
 
 
-def sale_month(date: Column | str = "transaction_date") -> Column:
-    c = F.col(date) if isinstance(date, str) else date
-    return F.trunc(c, "month")
+def update_gold(lake: Lake, touched: DataFrame, tables: Iterable[str] = GOLD_TABLES) -> None:
+    """Merge the Gold rows named in ``touched`` (key) again from the stored state.
 
+    Other rows stay as stored; a row whose key has no state left goes.
+    """
+    lake.overwrite(touched.select("key").distinct(), TOUCHED_KEYS)
+    touched = lake.read(TOUCHED_KEYS)
+    state = [lake.read(name).join(touched, "key", "left_semi") for name in (SUMS, VALUES)]
+    lake.overwrite(marts.gold_from_state(*state), TOUCHED_ROWS)
+    for table in tables:
+        keys, columns, _ = GOLD_TABLES[table]
+        rows = marts.rows_of_table(lake.read(TOUCHED_ROWS), table)
+        own = touched.where(F.col("key.gold") == table).select(*[F.col(f"key.{c}").alias(f"_{c}") for c in keys])
+        if lake.exists(table):
+            old = lake.read(table).select(*columns)
+            same = [old[c].eqNullSafe(own[f"_{c}"]) for c in keys]
+            rows = old.join(own, same, "left_anti").unionByName(rows)
+        if table != GOLD_DAILY:
+            lake.overwrite(rows, table)
+            continue
+        month = F.trunc("transaction_date", "month")
+        months = [r.m for r in own.select(F.trunc("_transaction_date", "month").alias("m")).distinct().collect()]
+        in_months = month.isin([m for m in months if m]) | (month.isNull() if None in months else F.lit(False))
+        names = [str(m or "__HIVE_DEFAULT_PARTITION__") for m in months]
+        lake.overwrite_parts(rows.where(in_months).withColumn("month", month).coalesce(1), table, "month", names)
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = left[keys[0]].eqNullSafe(right[keys[0]])
-    for k in keys[1:]:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
 
+def read_daily(lake: Lake) -> DataFrame:
+    return lake.read(GOLD_DAILY).select(*GOLD_TABLES[GOLD_DAILY][1])
 
-def replace_rows(
-    lake: Lake,
-    table: str,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    recomputed: DataFrame,
-    touched: DataFrame | None = None,
+
+# --- Numbered batches ---------------------------------------------------------------
+
+
+def store_batch(
+    lake: Lake, name: str, batch_id: int, rows: DataFrame, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows, most: int = 8
 ) -> None:
-    """Copy-on-write of a small keyed table: rows whose key is in ``touched``
-    (default: the keys that ``recomputed`` carries) are replaced, every other
-    stored row is carried over as is.
+    """Add a numbered batch to a table of parts; storing it again replaces it.
+
+    Once ``most`` parts of a level are older than the newest batch, ``merge`` turns them into one
+    part of the next level. So the number of parts grows with the logarithm of the number of
+    batches, and a row is rewritten as rarely. Batches come in order, and only
+    the newest may come again, as a stream replays them; a replay of a merged one changes nothing.
     """
-    recomputed = recomputed.select(*columns)
-    if lake.exists(table):
-        old = lake.read(table).select(*columns)
-        touched = recomputed.select(*keys) if touched is None else touched
-        kept = old.join(touched, _null_safe_keys(old, touched, keys), "left_anti")
-        result = kept.unionByName(recomputed)
-    else:
-        result = recomputed
-    lake.overwrite(result, table)
-
-
-# --- A batch after a cutoff -----------------------------------------------------
-
-
-def append_by_month(lake: Lake, silver: DataFrame, table: str = SILVER, extra_partitions: Sequence[str] = ()) -> None:
-    """Append Silver rows into sale-month partitions, clustered by date."""
-    rows = silver.withColumn(SALE_MONTH, sale_month("transaction_date"))
-    parts = [SALE_MONTH, *extra_partitions]
-    # Rebalancing lets adaptive execution split a hot month over several tasks;
-    # sorting by date inside each task keeps row-group date ranges narrow.
-    rows = rows.hint("rebalance", SALE_MONTH).sortWithinPartitions(SALE_MONTH, "transaction_date")
-    if extra_partitions:
-        lake.overwrite_partitions(rows, table, parts)
-    else:
-        rows.write.mode("append").partitionBy(*parts).parquet(lake.path(table))
-
-
-def silver_rows_of_dates(
-    lake: Lake, touched_dates: DataFrame, table: str = SILVER, schema: StructType | None = None
-) -> DataFrame:
-    """Every stored Silver row of the dates in ``touched_dates`` (column ``d``),
-    reading only the sale months those dates fall in."""
-    months = [r.m for r in touched_dates.select(sale_month("d").alias("m")).distinct().collect()]
-    silver = lake.read(table, schema)
-    in_months = F.col(SALE_MONTH).isin([m for m in months if m is not None])
-    if None in months:
-        in_months = in_months | F.col(SALE_MONTH).isNull()
-    silver = silver.filter(in_months)
-    return silver.join(touched_dates, silver["transaction_date"].eqNullSafe(touched_dates["d"]), "left_semi")
-
-
-DAILY_PARTIALS = "daily_partials"
-DAILY_PAIRS = "daily_customer_pairs"
-
-# Stored schemas of the daily state, so an empty state reads as empty.
-_AMOUNT_SUM = DecimalType(28, 2)
-DAILY_PARTIALS_SCHEMA = StructType(
-    [
-        StructField("transaction_date", DateType()),
-        StructField("id_count", LongType()),
-        StructField("gross_sum", _AMOUNT_SUM),
-        StructField("net_sum", _AMOUNT_SUM),
-        StructField("net_count", LongType()),
-        StructField("discount_sum", _AMOUNT_SUM),
-        StructField("rate_sum", DecimalType(19, 4)),
-        StructField("rate_count", LongType()),
-        StructField("gross_max", DecimalType(18, 2)),
-        StructField("gross_min", DecimalType(18, 2)),
-        StructField("batch_id", IntegerType()),
-    ]
-)
-DAILY_PAIRS_SCHEMA = StructType(
-    [
-        StructField("transaction_date", DateType()),
-        StructField("customer_id", StringType()),
-        StructField("batch_id", IntegerType()),
-        StructField(SALE_MONTH, DateType()),
-    ]
-)
-
-
-def record_daily_batch(lake: Lake, silver: DataFrame, batch_id: int, silver_table: str = SILVER) -> DataFrame:
-    """Store one batch of Silver rows with its daily partial aggregates and
-    distinct (date, customer) pairs, each in partitions named by the batch,
-    so storing the same batch again replaces rather than adds. Returns the
-    batch's touched dates (column ``d``)."""
-    tag = F.lit(batch_id).alias("batch_id")
-    append_by_month(lake, silver.select("*", tag), silver_table, extra_partitions=["batch_id"])
-    lake.overwrite_partitions(marts.daily_partials(silver).select("*", tag), DAILY_PARTIALS, ["batch_id"])
-    append_by_month(lake, marts.daily_customer_pairs(silver).select("*", tag), DAILY_PAIRS, extra_partitions=["batch_id"])
-    return (
-        lake.read(DAILY_PARTIALS, DAILY_PARTIALS_SCHEMA)
-        .filter(F.col("batch_id") == batch_id)
-        .select(F.col("transaction_date").alias("d"))
-        .distinct()
-    )
-
-
-def rebuild_daily_dates(lake: Lake, touched: DataFrame) -> None:
-    """Replace the daily Gold rows of the touched dates, merged from all stored
-    partials and customer pairs of those dates; other dates stay as stored."""
-    stored = lake.read(DAILY_PARTIALS, DAILY_PARTIALS_SCHEMA)
-    partials = stored.join(touched, stored["transaction_date"].eqNullSafe(touched["d"]), "left_semi")
-    pairs = silver_rows_of_dates(lake, touched, DAILY_PAIRS, DAILY_PAIRS_SCHEMA)
-    replace_rows(lake, GOLD_DAILY, ["transaction_date"], GOLD_DAILY_COLUMNS, marts.daily_from_partials(partials, pairs))
-
-
-def apply_daily_batch(lake: Lake, batch_silver: DataFrame, batch_id: int) -> None:
-    """Store a batch of Silver rows and rebuild the daily Gold rows of its dates."""
-    rebuild_daily_dates(lake, record_daily_batch(lake, batch_silver, batch_id))
+    def last(part: str) -> int:
+        return int(part.split("-")[1])
 
+    if any(last(p) >= batch_id for p in lake.parts(name) if not p.startswith("0-")):
+        return
+    newest = f"0-{batch_id:012d}"
+    lake.write_part(rows, name, newest)
+    level = 0
+    while len(old := [p for p in lake.parts(name) if p.startswith(f"{level}-") and p != newest]) >= most:
+        lake.write_part(merge(lake.read(name, old)), name, f"{level + 1}-{max(map(last, old)):012d}", old)
+        level += 1
 
-def read_daily(lake: Lake) -> DataFrame:
-    return lake.read(GOLD_DAILY).select(*GOLD_DAILY_COLUMNS)
+
+def apply_daily_batch(lake: Lake, silver: DataFrame, batch_id: int, silver_table: str = SILVER) -> None:
+    """Store a numbered batch of Silver rows with its state, and update daily Gold."""
+    store_batch(lake, silver_table, batch_id, silver)
+    stored = lake.read(silver_table, [f"0-{batch_id:012d}"])
+    store_batch(lake, SUMS, batch_id, marts.gold_sums(stored, [GOLD_DAILY]), marts.merged_sums)
+    store_batch(lake, VALUES, batch_id, marts.gold_values(stored, [GOLD_DAILY]), lambda rows: rows.distinct())
+    update_gold(lake, lake.read(SUMS, [f"0-{batch_id:012d}"]), [GOLD_DAILY])
 
 
 def gold_daily_from_batches(lake: Lake, landing: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Daily Gold from rows landed before ``cutoff`` (batch 0), then the rows
-    landed at or after it applied as batch 1, which replaces only the Gold
-    rows of the dates it touches."""
+    """Daily Gold from rows landed before ``cutoff``, then from the later ones as a second
+    batch, which replaces only the Gold rows of the dates it touches."""
     cut = F.lit(cutoff).cast("timestamp")
-    record_daily_batch(lake, layers.silver_from_landing(landing.filter(F.col("landed_at") < cut)), 0)
-    pairs = lake.read(DAILY_PAIRS, DAILY_PAIRS_SCHEMA)
-    lake.overwrite(marts.daily_from_partials(lake.read(DAILY_PARTIALS, DAILY_PARTIALS_SCHEMA), pairs), GOLD_DAILY)
-    apply_daily_batch(lake, layers.silver_from_landing(landing.filter(F.col("landed_at") >= cut)), 1)
+    for batch_id, landed in enumerate((F.col("landed_at") < cut, F.col("landed_at") >= cut)):
+        apply_daily_batch(lake, layers.silver_from_landing(landing.where(landed)), batch_id)
     return read_daily(lake)
 
 
 # --- One landing day at a time -------------------------------------------------
 
 
-def read_layer(lake: Lake, name: str) -> DataFrame:
-    """A day-partitioned layer table with exactly its own columns."""
-    return lake.read(name).drop("landed_day")
+def _on(days: Iterable[dt.date]) -> Column:
+    """Whether ``landed_day`` is one of the days."""
+    return F.expr(f"landed_day IN ({', '.join(f"DATE '{d}'" for d in days)})")
+
+
+def _landed_on(landing: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """The rows of the days with their ``landed_day``; the scan skips files and row groups outside their range."""
+    start, end = (dt.datetime.combine(d, dt.time(), dt.timezone.utc) for d in (min(days), max(days) + dt.timedelta(days=1)))
+    near = (F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(end))
+    return landing.where(near).withColumn("landed_day", landing_day()).where(_on(days))
+
+
+def _parts_with(lake: Lake, name: str, days: Iterable[dt.date]) -> set[str]:
+    """Parts that may hold rows of the days: their own or their month's."""
+    return {p for d in days for p in (str(d), str(d)[:7])} & set(lake.parts(name))
+
+
+def _stored_with_days(lake: Lake, name: str, parts: Iterable[str]) -> DataFrame:
+    return lake.read(name, parts, hidden="landed_day date")
+
+
+def _replace_days(lake: Lake, name: str, rows: DataFrame, days: Sequence[dt.date]) -> None:
+    """Replace the rows of some landing days (column ``landed_day``, not shown to readers).
+
+    A day is a part of its own. A run over several months stores a part for each month
+    instead, which keeps folders few; a day in one is replaced by rewriting that month.
+    """
+    held = _parts_with(lake, name, days)
+    months = {p for p in held if len(p) == 7}
+    if len({str(d)[:7] for d in days}) > 1:
+        months |= {str(d)[:7] for d in days}
+    if held & months:
+        rest = _stored_with_days(lake, name, held & months).where(~_on(days))
+        rows = rows.unionByName(rest)
+    month = F.date_format("landed_day", "yyyy-MM")
+    part = F.when(month.isin(sorted(months)), month).otherwise(F.col("landed_day").cast("string"))
+    lake.overwrite_parts(rows.withColumn("part", part).hint("rebalance", "part"), name, "part", held, hidden="landed_day")
 
 
 def refresh_landing_days(
@@ -213,50 +162,44 @@ def refresh_landing_days(
 ) -> None:
     """One incremental run for the landing days ``days``.
 
-    Bronze and Silver get (or, on a rerun, replace) those days' rows, both
-    stamped with the run's one time. Gold rows whose key the days' rows carry
-    are recomputed from every Silver row of that key; other Gold rows stay as
-    stored. The stored Silver is listed and read once per run.
+    Bronze and Silver get (or, on a rerun, replace) those days' rows, both stamped with
+    the run's one time. Gold rows whose keys the days' rows carry, or carried before, are
+    merged from the state; no other Silver rows are read. State is stored in one part
+    for each landing month, which a run rewrites.
     """
-    days = sorted(set(days))
     at = at or dt.datetime.now(dt.timezone.utc)
-    rows = landing.filter(landing_day("landed_at").isin(days)).withColumn("landed_day", landing_day("landed_at"))
-    bronze = layers.to_bronze(rows, at)
-    every_key = sorted({k for keys, _, _ in GOLD_TABLES.values() for k in keys})
-    replaced = None
-    if lake.exists(SILVER):
-        # A rerun may move rows to other keys; the ones they leave need new Gold rows too.
-        name = f"_replaced_keys/{uuid.uuid4().hex}"
-        old_rows = lake.read(SILVER).filter(F.col("landed_day").isin(days))
-        lake.overwrite(old_rows.select(*every_key).distinct(), name)
-        replaced = lake.read(name)
-    lake.overwrite_partitions(bronze.hint("rebalance", "landed_day"), BRONZE, ["landed_day"])
-    day_silver = layers.to_silver(bronze, at=at, carry=["landed_day"])
-    lake.overwrite_partitions(day_silver.hint("rebalance", "landed_day"), SILVER, ["landed_day"])
-
-    silver = read_layer(lake, SILVER)
-    for table, (keys, build, columns) in GOLD_TABLES.items():
-        touched = day_silver.select(*keys)
-        touched = (touched.unionByName(replaced.select(*keys)) if replaced is not None else touched).distinct()
-        recomputed = build(silver.join(touched, _null_safe_keys(silver, touched, keys), "left_semi"))
-        replace_rows(lake, table, keys, columns, recomputed, touched)
+    _replace_days(lake, BRONZE, layers.to_bronze(_landed_on(landing, days), at), days)
+    bronze = _stored_with_days(lake, BRONZE, _parts_with(lake, BRONZE, days)).where(_on(days))
+    _replace_days(lake, SILVER, layers.to_silver(bronze, at=at, carry=["landed_day"]), days)
+
+    silver = layers.to_silver(bronze, at=at, carry=["landed_day"])
+    months = sorted({str(d)[:7] for d in days})
+    touched = None
+    for name, build in ((SUMS, marts.gold_sums), (VALUES, marts.gold_values)):
+        state = build(silver, also=["landed_day"])
+        if lake.exists(name):
+            old = lake.read(name, months)
+            again = _on(days)
+            if name == SUMS:
+                touched = old.where(again).select("key")
+            state = old.where(~again).unionByName(state)
+        lake.overwrite_parts(state.withColumn("month", F.date_format("landed_day", "yyyy-MM")).hint("rebalance", "month"), name, "month", months)
+    new = lake.read(SUMS, months).where(_on(days)).select("key")
+    update_gold(lake, new if touched is None else new.unionByName(touched))
 
 
 def landing_days(landing: DataFrame) -> list[dt.date]:
     """The distinct landing days, ascending (one small row per day)."""
-    return [r.d for r in landing.select(landing_day("landed_at").alias("d")).distinct().orderBy("d").collect()]
+    return [r.d for r in landing.select(landing_day().alias("d")).distinct().orderBy("d").collect()]
 
 
 def stored_days(lake: Lake) -> set[dt.date]:
     """Landing days that Silver holds."""
     if not lake.exists(SILVER):
         return set()
-    return {r.landed_day for r in lake.read(SILVER).select("landed_day").distinct().collect()}
+    return {r.landed_day for r in _stored_with_days(lake, SILVER, lake.parts(SILVER)).select("landed_day").distinct().collect()}
 
 
 def layer_tables(lake: Lake) -> dict[str, DataFrame]:
-    """The five layer tables as a day-partitioned refresh stores them."""
-    return {
-        name: read_layer(lake, name) if name in (BRONZE, SILVER) else lake.read(name).select(*GOLD_TABLES[name][2])
-        for name in LAYER_TABLES
-    }
+    """The five layer tables as a landing-day refresh stores them."""
+    return {name: lake.read(name) for name in LAYER_TABLES}

@@ -14,6 +14,9 @@ choice is a ``max`` aggregate that combines map-side.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,13 +75,13 @@ def merge_versions(lake: Lake, versions: DataFrame, name: str = CURRENT, max_par
     ``max_parts`` parts the table is rewritten as one. A batch stored twice
     changes nothing.
     """
-    lake.add_part(latest_versions(versions), name)
-    if lake.count_parts(name) > max_parts:
-        lake.overwrite_parts(_latest_stored(lake, name), name)
+    lake.write_part(latest_versions(versions), name, uuid.uuid4().hex)
+    if len(parts := lake.parts(name)) > max_parts:
+        lake.write_part(_latest_stored(lake, name, parts), name, uuid.uuid4().hex, parts)
 
 
-def _latest_stored(lake: Lake, name: str) -> DataFrame:
-    return latest_per_key(lake.read_parts(name), "transaction_id", _version_order())
+def _latest_stored(lake: Lake, name: str, parts: Iterable[str] | None = None) -> DataFrame:
+    return latest_per_key(lake.read(name, parts), "transaction_id", _version_order())
 
 
 def read_current(lake: Lake, name: str = CURRENT) -> DataFrame:

@@ -20,15 +20,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.operators import analytics, cleansing, layers, marts, quality
+from saleslake.operators.marts import GOLD_CATEGORY, GOLD_DAILY, GOLD_SALESPERSON
 from saleslake.sources.tables import Lake
 
 log = logging.getLogger(__name__)
 
 BRONZE = "bronze_sales"
 SILVER = "silver_sales"
-GOLD_DAILY = "gold_daily_sales"
-GOLD_CATEGORY = "gold_category_summary"
-GOLD_SALESPERSON = "gold_salesperson_ranking"
 LAYER_TABLES = (BRONZE, SILVER, GOLD_DAILY, GOLD_CATEGORY, GOLD_SALESPERSON)
 
 

@@ -49,71 +49,38 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, f"^{BYTE_ORDER_MARK}", ""), "\r$", "")
 
 
-def _header_columns(header: Column) -> list[Column]:
-    """Per-file header facts, computed once per file rather than per line:
-    the header's field names and the 1-based position of each known column
-    (0 where the header lacks it)."""
+def header_facts(headers: DataFrame) -> DataFrame:
+    """Facts of each file's header (file_name, line), computed once per file rather than per line:
+    its text, its field names, and the 1-based position of each known column (0 where it lacks it)."""
+    header = clean_line(F.col("line"))
     names = F.transform(csv_fields(header), lambda h: F.trim(h))
-    return [
-        header.alias("header"),
-        names.alias("header_fields"),
-        F.struct(*[F.array_position(names, F.lit(c)).cast("int").alias(c) for c in LANDING_EXPORT_COLUMNS]).alias(
-            "header_pos"
-        ),
-    ]
+    position = F.struct(*[F.array_position(names, F.lit(c)).cast("int").alias(c) for c in LANDING_EXPORT_COLUMNS])
+    return headers.select("file_name", header.alias("header"), names.alias("header_fields"), position.alias("header_pos"))
 
 
-def with_headers(lines: DataFrame) -> DataFrame:
-    """Each line with its file's header facts and header line number.
+def file_headers(lines: DataFrame) -> DataFrame:
+    """Header facts of every file. Line numbers are 1-based, so a file's header is its line 1:
+    a filter the Parquet scan applies, with no aggregation over the lines."""
+    return header_facts(lines.filter(F.col("line_no") == 1))
 
-    Line numbers are 1-based, so a file's header is its line 1: a filter the
-    Parquet scan applies, with no aggregation over the lines.
-    """
-    headers = lines.filter(F.col("line_no") == 1).select(
-        "file_name",
-        *_header_columns(clean_line(F.col("line"))),
-        F.lit(1).alias("header_line_no"),
-    )
-    return lines.join(headers, "file_name")
 
+def with_headers(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Each line with its file's header facts.
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """Lines of whole files given as ``(file_name, content)`` rows, each with
-    its header facts; a file's lines never leave the task that read the file."""
-    parts = F.split(F.col("content"), "\n")
-    per_file = files.select(
-        "file_name", parts.alias("parts"), *_header_columns(clean_line(F.element_at(parts, 1)))
-    )
-    return per_file.select(
-        "file_name",
-        "header",
-        "header_fields",
-        "header_pos",
-        F.lit(1).alias("header_line_no"),
-        F.posexplode("parts").alias("pos", "line"),
-    ).select(
-        "file_name",
-        (F.col("pos") + 1).alias("line_no"),
-        "line",
-        "header",
-        "header_fields",
-        "header_pos",
-        "header_line_no",
-    )
+    Stored ``headers`` have a known size, so that Spark sends them to the lines instead
+    of shuffling the lines.
+    """
+    return lines.join(file_headers(lines) if headers is None else headers, "file_name")
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Data lines only: not the header, not blank, not a repeated header.
 
-    ``lines`` carries the header facts (see ``with_headers`` and
-    ``file_lines``). Adds ``text`` (the cleaned line) and ``fields``.
+    ``lines`` carries the header facts (see ``with_headers``). Adds ``text``
+    (the cleaned line) and ``fields``.
     """
-    joined = lines.withColumn("text", clean_line(F.col("line")))
-    data = joined.filter(
-        (F.col("line_no") != F.col("header_line_no"))
-        & (F.trim(F.col("text")) != "")
-        & (F.col("text") != F.col("header"))
-    )
+    text = lines.withColumn("text", clean_line(F.col("line")))
+    data = text.filter((F.trim(F.col("text")) != "") & (F.col("text") != F.col("header")))
     return data.withColumn("fields", csv_fields(F.col("text")))
 
 
@@ -132,15 +99,17 @@ def parse_exports(lines: DataFrame, at: dt.datetime | None = None) -> DataFrame:
     return bronze_rows(data_lines(with_headers(lines)), at)
 
 
-def bronze_rows(data: DataFrame, at: dt.datetime | None = None) -> DataFrame:
-    """Typed Bronze rows of data lines (as ``data_lines`` returns them)."""
+def bronze_rows(data: DataFrame, at: dt.datetime | None = None, also: Sequence[Column] = ()) -> DataFrame:
+    """Typed Bronze rows of data lines (as ``data_lines`` returns them), with the columns ``also`` at the end."""
     types = _column_types()
     stamp = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
     return data.select(
         *[_typed(_field(c), types[c]).cast(types[c]).alias(c) for c in LANDING_EXPORT_COLUMNS],
         F.col("file_name").alias("source_file"),
         stamp.alias("ingestion_timestamp"),
-    ).withColumn("processing_date", F.col("transaction_date"))
+        _typed(_field("transaction_date"), "date").alias("processing_date"),
+        *also,
+    )
 
 
 # Columns whose non-empty text must parse as their type.
@@ -154,23 +123,21 @@ def bad_lines(lines: DataFrame, typed_columns: Sequence[str] = TYPED_EXPORT_COLU
     return problem_lines(data_lines(with_headers(lines)), typed_columns)
 
 
-def problem_lines(data: DataFrame, typed_columns: Sequence[str] = TYPED_EXPORT_COLUMNS) -> DataFrame:
-    """Problem lines among data lines (as ``data_lines`` returns them)."""
+def _problem(typed_columns: Sequence[str]) -> Column:
     types = _column_types()
     failed = [
         (_field(c) != "") & _typed(_field(c), types[c]).isNull() for c in typed_columns
     ]
     any_failed = F.coalesce(F.greatest(*[F.coalesce(f, F.lit(False)) for f in failed]), F.lit(False))
-    problem = (
-        F.when(F.size("fields") != F.size("header_fields"), "field_count")
-        .when(any_failed, "bad_value")
-    )
-    report = F.struct(
-        F.col("file_name"),
-        F.col("line_no").cast("int").alias("line_no"),
-        problem.alias("problem"),
-        F.col("line"),
-    )
+    return F.when(F.size("fields") != F.size("header_fields"), "field_count").when(any_failed, "bad_value")
+
+
+PROBLEM_COLUMNS = ["file_name", "line_no", "problem", "line"]
+
+
+def problem_lines(data: DataFrame, typed_columns: Sequence[str] = TYPED_EXPORT_COLUMNS) -> DataFrame:
+    """Problem lines among data lines (as ``data_lines`` returns them)."""
+    report = F.struct("file_name", F.col("line_no").cast("int").alias("line_no"), _problem(typed_columns).alias("problem"), "line")
     # Keeping only problem lines inside the generator, rather than with a
     # filter, stops the optimizer from pushing the predicate below the split
     # and evaluating the split once per referenced field.
@@ -179,6 +146,16 @@ def problem_lines(data: DataFrame, typed_columns: Sequence[str] = TYPED_EXPORT_C
     ).select("r.*")
 
 
+def rows_and_problems(data: DataFrame, at: dt.datetime | None = None, typed_columns: Sequence[str] = TYPED_EXPORT_COLUMNS) -> DataFrame:
+    """Bronze rows of data lines with PROBLEM_COLUMNS beside them, from one split of each line.
+
+    ``problem`` and ``line`` are NULL for lines without a problem.
+    """
+    problem = data.withColumn("problem", _problem(typed_columns))
+    text = F.when(F.col("problem").isNotNull(), F.col("line"))
+    return bronze_rows(problem, at, [F.col("file_name"), F.col("line_no").cast("int").alias("line_no"), F.col("problem"), text.alias("line")])
+
+
 # Candidate types in the order an inferring reader tries them.
 INFERENCE_ORDER = ("int", "bigint", "double", "date", "timestamp", "boolean")
 

@@ -1,14 +1,11 @@
 """Keep daily Gold current while landed transactions stream in.
 
-Each micro-batch writes three things, each into partitions named by its
-batch id: its Silver rows, its per-date partial aggregates, and its distinct
-(date, customer) pairs. The daily Gold rows of the dates the batch touched
-are then rebuilt from all partials and pairs of those dates, which are far
-smaller than the Silver rows (a customer buying many times a day is one
-pair), so late rows update their date and distinct customer counts stay
-exact without re-reading Silver. A batch replayed after a failure overwrites
-its own partitions with the same rows, and the Gold rebuild is a pure
-function of them, so replays never count a row twice.
+Each micro-batch stores its Silver rows and their state (partial sums and distinct
+customers for each date) under its batch id. The daily Gold rows of the dates it
+touched are then merged from the state of all batches, so late rows update their date
+and distinct customers stay exact without reading Silver again. A batch replayed after
+a failure replaces what it stored, and older batches are merged into larger parts. The
+tables belong to one checkpoint: a stream that starts over needs a new lake.
 """
 
 from __future__ import annotations
@@ -25,10 +22,8 @@ SILVER_STREAM = "silver_sales_stream"
 
 
 def apply_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
-    """Fold one batch of landed rows into Silver, the partials and daily Gold."""
-    silver = layers.silver_from_landing(batch)
-    touched = incremental.record_daily_batch(lake, silver, batch_id, SILVER_STREAM)
-    incremental.rebuild_daily_dates(lake, touched)
+    """Fold one batch of landed rows into Silver, the state and daily Gold."""
+    incremental.apply_daily_batch(lake, layers.silver_from_landing(batch), batch_id, SILVER_STREAM)
 
 
 def start_daily_sales(

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from saleslake import jobs
-from saleslake.operators import customers, layers, quality
+from saleslake.operators import baskets, customers, layers, quality
 from saleslake.plans import catalog, history, merge
 from saleslake.schemas import TRANSACTION_COLUMNS
 from saleslake.sources import landing_csv
@@ -79,16 +79,40 @@ def test_cleansed_layers(spark):
     }
 
 
-def test_cohorts_match_sql(spark, data_root):
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job, sql", [
+    (jobs.customer_cohort_retention, customers.COHORT_RETENTION_SQL),
+    (jobs.cross_sell_pairs, baskets.CROSS_SELL_SQL),
+    (jobs.customer_value_scores, customers.VALUE_SCORES_SQL),
+])
+def test_customer_reports_match_sql(spark, data_root, which, job, sql):
     lake = Lake.fresh(spark)
-    out = jobs.customer_cohort_retention(spark, os.path.join(data_root, "sf0.001"), lake)
+    out = job(spark, os.path.join(data_root, which), lake)
     con = duckdb.connect()
-    files = lake.path(history.CLEANSED_SILVER).removeprefix("file:")
+    (files,) = [f.removeprefix("file:") for f in lake.parts(history.CLEANSED_SILVER).values()]
     con.execute(f"CREATE VIEW silver AS SELECT * FROM read_parquet('{files}/*.parquet')")
-    expected, columns = duck_rows(con, customers.COHORT_RETENTION_SQL)
+    expected, columns = duck_rows(con, sql)
+    assert expected
     assert_same_rows(spark_rows(out), expected, columns)
 
 
+def purchases(spark, bought):
+    """Silver rows of (customer, product, day) purchases of 1 each."""
+    rows = [{"customer_id": c, "product_name": p, "transaction_date": dt.date(2024, 1, d), "total_amount": 1.0} for c, p, d in bought]
+    return layers.silver_from_landing(landing_frame(spark, rows))
+
+
+def test_pairs_at_the_limit_and_few_customers(spark):
+    # Of 100 customers one buys both a and b, exactly 1%; c has no name.
+    silver = purchases(spark, [(str(i), "a" if i else "b", 1) for i in range(100)] + [("0", "a", 2), ("0", "a", 3), ("0", None, 3)])
+    (row,) = baskets.cross_sell_pairs(silver).collect()
+    assert tuple(row) == ("a", "b", 100, 1, 1, 1.0)
+    assert baskets.cross_sell_pairs(silver, 0.011).count() == 0
+    assert baskets.cross_sell_pairs(silver.limit(0)).count() == 0 and customers.value_scores(silver.limit(0)).count() == 0
+    scores = {r.customer_id: (r.recency_score, r.frequency_score, r.monetary_score) for r in customers.value_scores(silver).collect()}
+    assert scores == {str(i): (1, 1, 1) if i else (5, 5, 5) for i in range(100)}
+
+
 def test_exports_to_catalog_tables(spark):
     header = ",".join(TRANSACTION_COLUMNS)
     lines = [

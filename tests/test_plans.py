@@ -121,8 +121,9 @@ def test_incremental_replaces_only_touched_dates(spark, small):
     land = spark.read.parquet(f"{small}/txn_landing.parquet")
     cut = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
     before = layers.silver_from_landing(land.filter(F.col("landed_at") < F.lit(cut)))
-    incremental.record_daily_batch(lake, before, 0)
-    lake.overwrite(marts.daily_sales(before), refresh.GOLD_DAILY)
+    incremental.apply_daily_batch(lake, before, 0)
+    assert _same(incremental.read_daily(lake), marts.daily_sales(before))
+    months = lake.parts(refresh.GOLD_DAILY)
     old = {r.transaction_date: r for r in incremental.read_daily(lake).collect()}
     after = layers.silver_from_landing(land.filter(F.col("landed_at") >= F.lit(cut)))
     incremental.apply_daily_batch(lake, after, 1)
@@ -132,6 +133,9 @@ def test_incremental_replaces_only_touched_dates(spark, small):
     for d, row in old.items():
         if d not in touched:
             assert new[d] == row
+    # Months without a touched date keep their files.
+    kept = {m for m in months if m[:1] == "2" and not any(str(d).startswith(m[:7]) for d in touched)}
+    assert kept and all(lake.parts(refresh.GOLD_DAILY)[m] == months[m] for m in kept)
     # Replaying the batch changes nothing.
     incremental.apply_daily_batch(lake, after, 1)
     assert {r.transaction_date: r for r in incremental.read_daily(lake).collect()} == new
@@ -246,6 +250,23 @@ def test_approx_distinct_counts_empty_string(spark):
     assert approx.approx_distinct_by(df, ["g"], "customer_id").first()[1] == 2
 
 
+def test_merged_batches_count_once(spark):
+    """Many batches stay in few parts, and a replay after merging changes nothing."""
+    lake = Lake.fresh(spark)
+    rows = [{"transaction_id": f"T{i}", "total_amount": float(i), "customer_id": f"C{i % 4}"} for i in range(12)]
+    batches = [layers.silver_from_landing(landing_frame(spark, [r])) for r in rows]
+    for i, batch in enumerate(batches):
+        for _ in range(1 + i % 2):
+            incremental.store_batch(lake, "sums", i, marts.gold_sums(batch), marts.merged_sums, most=3)
+            incremental.store_batch(lake, "values", i, marts.gold_values(batch), lambda v: v.distinct(), most=3)
+    incremental.store_batch(lake, "sums", 4, marts.gold_sums(batches[4]), marts.merged_sums, most=3)
+    assert len(lake.parts("sums")) <= 7
+    merged = marts.gold_from_state(lake.read("sums"), lake.read("values"))
+    silver = layers.silver_from_landing(landing_frame(spark, rows))
+    for table, build in ((marts.GOLD_DAILY, marts.daily_sales), (marts.GOLD_CATEGORY, marts.category_summary)):
+        assert _same(marts.rows_of_table(merged, table), build(silver))
+
+
 @pytest.mark.parametrize("year", [2000, 2100])
 def test_incremental_with_an_empty_batch(spark, small, year):
     cutoff = dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc)

@@ -9,22 +9,78 @@ from pyspark.sql import functions as F
 from saleslake.functions import csv_fields, parsing
 from saleslake.operators import analytics, forecast
 from saleslake.plans import incremental
-from saleslake.sources.tables import Lake
+from saleslake.sources.tables import Lake, write_table
 from tests.rows import landing_frame
 
 
-def test_a_stopped_replacement_keeps_the_old_table(spark, monkeypatch):
+def failing_rows(spark):
+    """Rows that fail while they are written."""
+    return spark.range(2).select(F.raise_error(F.lit("stop")).cast("long").alias("id"))
+
+
+def test_a_failed_write_keeps_the_old_table(spark):
     lake = Lake.fresh(spark)
     lake.overwrite(spark.range(3), "t")
-    with pytest.raises(Exception):  # the rows fail while they are written
-        lake.overwrite(spark.range(2).select(F.raise_error(F.lit("stop")).cast("long").alias("id")), "t")
-    assert lake.read("t").count() == 3
-    fs, table = lake._files("t")
-    fs.mkdirs(lake._files("_previous/t")[1])
-    fs.rename(table, lake._files("_previous/t/00000000000000000001")[1])  # stopped between the two renames
-    assert lake.read("t").count() == 3
+    lake.overwrite_parts(spark.range(4).withColumn("p", F.col("id") % 2), "parts", "p")
+    for write in (
+        lambda: lake.overwrite(failing_rows(spark), "t"),
+        lambda: lake.overwrite_merging_schema(failing_rows(spark), "t"),
+        lambda: lake.overwrite_parts(failing_rows(spark).withColumn("p", F.lit(1)), "parts", "p"),
+    ):
+        with pytest.raises(Exception):
+            write()
+    assert lake.read("t").count() == 3 and lake.read("parts").count() == 4
+    with pytest.raises(Exception):
+        lake.overwrite(failing_rows(spark), "new")
+    assert not lake.exists("new")
+
+
+def test_a_reader_sees_one_version_or_the_next(spark, monkeypatch):
+    lake, seen = Lake.fresh(spark), []
+    lake.overwrite(spark.range(3), "t")
+    started = lake.read("t")
+    publish = lake._publish
+
+    def read_before_and_after(name, *args, **kwargs):
+        seen.append(lake.read("t").count())  # all new rows are written, but not shown yet
+        publish(name, *args, **kwargs)
+        seen.append(lake.read("t").count())
+
+    monkeypatch.setattr(lake, "_publish", read_before_and_after)
+    lake.overwrite(spark.range(10), "t")
     lake.overwrite(lake.read("t").where("id > 0"), "t")
-    assert lake.read("t").count() == 2
+    assert seen == [3, 10, 10, 9] and started.count() == 3
+
+
+def test_writers_of_different_parts_keep_each_others(spark, monkeypatch):
+    lake = Lake.fresh(spark)
+    lake.write_part(spark.range(1), "t", "a")
+    latest, late = lake._latest, []
+
+    def with_a_rival(name):
+        found = latest(name)
+        if not late:  # another writer publishes after this one looked
+            late.append(True)
+            Lake(spark, lake.root).write_part(spark.range(2), "t", "b")
+        return found
+
+    monkeypatch.setattr(lake, "_latest", with_a_rival)
+    lake.write_part(spark.range(4), "t", "c")
+    assert sorted(lake.parts("t")) == ["a", "b", "c"] and lake.read("t").count() == 7
+
+
+def test_a_failed_catalog_write_keeps_the_old_rows(spark):
+    write_table(spark.range(3), "kept_test.t")
+    started = spark.table("kept_test.t")
+    with pytest.raises(Exception):
+        write_table(failing_rows(spark), "kept_test.t")
+    assert spark.table("kept_test.t").count() == 3
+    write_table(spark.range(5), "kept_test.t")
+    assert spark.table("kept_test.t").count() == 5 and started.count() == 3
+
+
+def sorted_tables(lake):
+    return {name: sorted(map(str, table.collect())) for name, table in incremental.layer_tables(lake).items()}
 
 
 def test_a_rerun_day_with_a_corrected_date_equals_a_full_run(spark):
@@ -36,8 +92,23 @@ def test_a_rerun_day_with_a_corrected_date_equals_a_full_run(spark):
     for date in (dt.date(2024, 3, 15), dt.date(2024, 3, 16)):
         incremental.refresh_landing_days(rerun, rows(date), day, at)
     incremental.refresh_landing_days(fresh, rows(dt.date(2024, 3, 16)), day, at)
-    for name, table in incremental.layer_tables(fresh).items():
-        assert sorted(map(str, incremental.layer_tables(rerun)[name].collect())) == sorted(map(str, table.collect()))
+    assert sorted_tables(rerun) == sorted_tables(fresh)
+
+
+def test_a_day_of_a_first_load_can_be_corrected(spark):
+    days, at = [dt.date(2024, 3, 30), dt.date(2024, 3, 31), dt.date(2024, 4, 1)], dt.datetime(2024, 5, 1)
+
+    def rows(amount, last):
+        landed = [dt.datetime(d.year, d.month, d.day, 5) for d in days[:last]]
+        return landing_frame(spark, [{"landed_at": t, "customer_id": str(t.day), "total_amount": amount if t.day == 31 else 1.0} for t in landed])
+
+    rerun, fresh = Lake.fresh(spark), Lake.fresh(spark)
+    incremental.refresh_landing_days(rerun, rows(5.0, 3), days, at)
+    incremental.refresh_landing_days(rerun, rows(7.0, 3), days[1:2], at)
+    incremental.refresh_landing_days(rerun, rows(7.0, 2), days[2:], at)  # the last day lost its rows
+    incremental.refresh_landing_days(fresh, rows(7.0, 2), days, at)
+    assert sorted_tables(rerun) == sorted_tables(fresh)
+    assert incremental.stored_days(rerun) == set(days[:2])
 
 
 def test_csv_lines_split_as_the_csv_module_does(spark):
