@@ -65,18 +65,19 @@ def bag_signatures(shingles: np.ndarray, owners: np.ndarray, n: int, registers:
     return result.view(np.uint64)
 
 
-def band_keys(texts: list[str], bands: int, rows: int) -> list[np.ndarray | None]:
-    """The bucket of each text in every band; None for blank texts."""
-    found = []
+def band_keys(texts: list[str], bands: int, rows: int) -> tuple[list[np.ndarray | None], list[int]]:
+    """The bucket of each text in every band, None for blank texts; and its number of shingles."""
+    found, totals = [], []
     for part in batches_of_texts(texts):
         shingles, owners = shingles_of_texts(part)
         signature = bag_signatures(shingles, owners, len(part), bands * rows).reshape(len(part), bands, rows)
         key = np.tile(np.arange(bands, dtype=np.uint64), (len(part), 1))
         for i in range(rows):
             key = mix(key ^ signature[:, :, i])
-        full = np.bincount(owners, minlength=len(part)) > 0
-        found += [k if f else None for k, f in zip(key.view(np.int64), full)]
-    return found
+        sizes = np.bincount(owners, minlength=len(part))
+        found += [k if n else None for k, n in zip(key.view(np.int64), sizes)]
+        totals += sizes.tolist()
+    return found, totals
 
 
 def bag_similarity(a: str, b: str) -> float:
@@ -89,13 +90,15 @@ def bag_similarity(a: str, b: str) -> float:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Those ``pairs`` (a, b) whose texts reach the threshold."""
+    """Those stored ``pairs`` (a, b) whose texts reach the threshold. Only texts in a pair are moved."""
 
     @F.pandas_udf("double")
     def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([bag_similarity(x, y) for x, y in zip(a, b)], dtype="float64")
 
-    one, two = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
+    one, two = (
+        texts.toDF(side, f"text_{side}").join(pairs.select(side).distinct(), side, "left_semi") for side in "ab"
+    )
     return pairs.join(one, "a").join(two, "b").where(similarity("text_a", "text_b") >= threshold).select("a", "b")
 
 
@@ -131,30 +134,28 @@ def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     that reach the threshold share an element near the start of both. None is
     missed, whatever the order; the rare ones first keep chance meetings few.
     Of two texts the smaller one needs the shorter start, and their first shared
-    element must leave room for enough others.
+    element must leave room for enough others. Then the whole starts of a pair are
+    compared: what they do not share, the rest of the text has to make up for.
     """
     common = texts.sparkSession.sparkContext.broadcast(element_frequencies(texts))
     both = threshold / (1 + threshold)
 
     def starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = []
+            parts, sizes = [], []
             for text in batch["text"]:
                 own = bag_elements(text)
                 n = len(own)
                 own = own[np.lexsort((own, common.value[own >> RANGE_SHIFT]))][: n - int(np.ceil(threshold * n - 1e-6)) + 1]
-                parts.append((own, np.full(len(own), n), n - np.arange(len(own))))
-            kept = [len(own) for own, _, _ in parts]
-            element, size, rest = (np.concatenate(column) for column in zip(*parts))
-            yield pd.DataFrame({
-                "element": element.view(np.int64), "node": np.repeat(batch["node"].to_numpy(), kept),
-                "label": np.repeat(batch["label"].to_numpy(), kept), "size": size, "rest": rest,
-            })
-
-    found = stage(texts.mapInPandas(starts, "element long, node long, label long, size long, rest long"), "rare-shingles")
-    x, y = (found.select("element", *[F.col(c).alias(f"{c}_{side}") for c in found.columns[1:]]) for side in "xy")
+                parts.append(own.view(np.int64))
+                sizes.append(n)
+            yield pd.DataFrame({"node": batch["node"], "label": batch["label"], "size": sizes, "start": parts})
+
+    found = stage(texts.mapInPandas(starts, "node long, label long, size long, start array<long>"), "rare-shingles")
+    elements = found.select("node", "label", "size", F.posexplode("start").alias("at", "element")).withColumn("rest", F.col("size") - F.col("at"))
+    x, y = (elements.select("element", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "label", "size", "rest")]) for side in "xy")
     needed = both * (F.col("size_x") + F.col("size_y")) - 1e-6
-    return (
+    pairs = (
         x.where(F.col("rest_x") >= 2 * both * F.col("size_x") - 1e-6)
         .join(
             y,
@@ -164,6 +165,12 @@ def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
         )
         .select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).distinct()
     )
+    one, two = (found.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"), F.col("start").alias(f"start_{side}")) for side in "ab")
+    # Of two starts, all shared elements of the one that ends first are in the other, too.
+    shared = F.size(F.array_intersect("start_a", "start_b"))
+    rest = F.greatest(F.col("size_a") - F.size("start_a"), F.col("size_b") - F.size("start_b"))
+    enough = shared + rest >= both * (F.col("size_a") + F.col("size_b")) - 1e-6
+    return stage(pairs, "rare-pairs").join(one, "a").join(two, "b").where(enough).select("a", "b")
 
 
 def group_near_duplicates(
@@ -185,47 +192,57 @@ def group_near_duplicates(
     text = text_or_empty()
     node = F.coalesce("doc_id", F.xxhash64(text))
 
-    @F.pandas_udf("array<long>")
-    def keys(texts: pd.Series) -> pd.Series:
-        return pd.Series(band_keys(list(texts), bands, rows), dtype=object)
+    @F.pandas_udf("keys array<long>, size long")
+    def signature(texts: pd.Series) -> pd.DataFrame:
+        keys, sizes = band_keys(list(texts), bands, rows)
+        return pd.DataFrame({"keys": pd.Series(keys, dtype=object), "size": sizes})
 
-    signed = stage(docs.select("doc_id", node.alias("id"), digest(text).alias("text_key"), keys(text).alias("keys")), "signatures")
-    distinct = signed.where("keys is not null").groupBy("text_key").agg(F.min("id").alias("node"), F.first("keys").alias("keys"))
+    signed = docs.select("doc_id", node.alias("id"), digest(text).alias("text_key"), signature(text).alias("s"))
+    signed = stage(signed.select("doc_id", "id", "text_key", "s.keys", "s.size"), "signatures")
+    distinct = signed.where("keys is not null").groupBy("text_key").agg(
+        F.min("id").alias("node"), F.first("keys").alias("keys"), F.first("size").alias("size")
+    )
     buckets = stage(distinct.select("node", F.explode("keys").alias("key")), "buckets")
     sizes = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     met = buckets.join(sizes, "key")
     # Copies of one original keep most of its buckets, so the original sits in the fullest ones.
     central = met.groupBy("node").agg(F.sum("n").alias("centrality"))
-    shared = stage(met.join(central, "node"), "shared-buckets")
-    reps = shared.groupBy("key").agg(F.min(F.struct(-F.col("centrality"), "node")).alias("r")).select("key", F.col("r.node").alias("rep"))
+    shared = stage(met.join(central, "node").join(distinct.select("node", "size"), "node"), "shared-buckets")
+    reps = shared.groupBy("key").agg(F.min(F.struct(-F.col("centrality"), "node", "size")).alias("r")).select(
+        "key", F.col("r.node").alias("rep"), F.col("r.size").alias("rep_size")
+    )
+    # Texts of too different lengths cannot reach the threshold.
+    alike = F.least("size", "rep_size") >= threshold * F.greatest("size", "rep_size") - 1e-6
 
     involved = shared.select("node").distinct()
     texts = stage(
         docs.select(node.alias("node"), text.alias("text")).join(involved, "node", "left_semi").dropDuplicates(["node"]), "texts"
     )
     pair = [F.least("node", "rep").alias("a"), F.greatest("node", "rep").alias("b")]
-    star = stage(shared.join(reps, "key").where("node <> rep").select(*pair).distinct(), "star-pairs")
+    star = stage(shared.join(reps, "key").where("node <> rep").where(alike).select(*pair).distinct(), "star-pairs")
     links = stage(_verified(star, texts, threshold), "near-links")
     labels = stage(components(links), "groups")
 
     labelled = shared.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     mixed = labelled.groupBy("key").agg(F.min("label").alias("l1"), F.max("label").alias("l2")).where("l1 <> l2").select("key")
     open_ = stage(labelled.join(mixed, "key"), "open-buckets")
-    most = F.struct(-F.col("centrality"), "node", "label")
+    most = F.struct(-F.col("centrality"), "node", "label", "size")
+    chosen = ["key", F.col("r.node").alias("rep"), F.col("r.label").alias("rep_label"), F.col("r.size").alias("rep_size")]
     first = open_.where(F.col("n") > small).groupBy("key").agg(F.min(most).alias("r"))
-    first = first.select("key", F.col("r.node").alias("rep"), F.col("r.label").alias("rep_label"))
+    first = first.select(*chosen)
     second = open_.join(first, "key").where("label <> rep_label").groupBy("key").agg(F.min(most).alias("r"))
-    second = second.select("key", F.col("r.node").alias("rep"), F.col("r.label").alias("rep_label"))
-    across = (
-        open_.join(first.unionByName(second), "key").where("label <> rep_label")
-        .select(*pair).distinct().join(star, ["a", "b"], "left_anti")
+    second = second.select(*chosen)
+    across = stage(
+        open_.join(first.unionByName(second), "key").where("label <> rep_label").where(alike)
+        .select(*pair).distinct().join(star, ["a", "b"], "left_anti"),
+        "pairs-across",
     )
     more = stage(_verified(across, texts, threshold), "near-links")
     labels = stage(components(labels.toDF("a", "b").unionByName(more)), "groups")
     members = open_.select("key", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     apart = members.groupBy("key").agg(F.min("label").alias("l1"), F.max("label").alias("l2")).where("l1 <> l2").select("key")
     left = stage(members.join(apart, "key").select("node", "label").distinct().join(texts, "node"), "texts-apart")
-    rest = stage(_verified(stage(similar_pairs(left, threshold), "rare-pairs"), texts, threshold), "near-links")
+    rest = stage(_verified(stage(similar_pairs(left, threshold), "open-pairs"), texts, threshold), "near-links")
     copies = signed.join(distinct.select("text_key", "node"), "text_key", "left").select(
         F.col("id").alias("a"), F.coalesce("node", "id").alias("b")
     )

@@ -10,7 +10,7 @@ import corpus_pipeline
 from saleslake.llm import decontamination, language_id, near_dedup, token_counts
 from saleslake.llm.components import components
 from saleslake.llm.hashing import shingles_of_texts
-from tests.llm.helpers import doc_frame
+from tests.llm.helpers import doc_frame, words_of
 
 
 def prose(seed, n=120):
@@ -59,6 +59,29 @@ def test_register_agreement_is_weighted_similarity():
     assert (one == two).mean() == pytest.approx(near_dedup.bag_similarity(*texts), abs=0.02)
 
 
+def test_groups_are_those_of_all_pairs(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text").collect()
+    bags, holders, group = {}, {}, {d.doc_id: d.doc_id for d in docs}
+    for d in docs:
+        words = words_of(d.text)
+        bags[d.doc_id] = Counter(tuple(words[i : i + 5]) for i in range(max(len(words) - 4, min(len(words), 1))))
+        for shingle in bags[d.doc_id]:
+            holders.setdefault(shingle, []).append(d.doc_id)
+
+    def top(i):
+        while group[i] != i:
+            i = group[i]
+        return i
+
+    for a, b in {(a, b) for own in holders.values() for a in own for b in own if a < b}:
+        if 5 * (bags[a] & bags[b]).total() >= 4 * (bags[a] | bags[b]).total():
+            a, b = sorted((top(a), top(b)))
+            group[b] = a
+    rows = near_dedup.near_duplicate_groups(spark, f"{data_root}/sf0.01").collect()
+    assert {r.doc_id: r.group_id for r in rows} == {i: top(i) for i in group}
+    assert len(set(map(top, group))) < len(group)
+
+
 def test_near_duplicate_groups(spark):
     texts = []
     for group in range(6):
