@@ -9,6 +9,7 @@ the item's answer is there too.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,23 +18,73 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from saleslake.llm.common import stage, text_or_empty
-from saleslake.llm.hashing import WORDS, batches_of_texts
+from saleslake.llm.common import SPACES, stage, text_or_empty
+from saleslake.llm.hashing import batches_of_texts, mix
 
 #: Words are known by a 16-bit hash, so a document takes two bytes a word.
 BUCKETS = 1 << 16
+#: An odd number, so that its powers can be divided by.
+BASE = 0x9E3779B97F4A7C15
 PIECE_WORDS = 20_000
 MATCHES = "doc_id long, item_id long, cosine double, common double, answer double"
 
 
+def _kinds() -> np.ndarray:
+    """What each code point is: 0 between words, 1 part of a word, 2 a word of its own."""
+    kinds = np.ones(1 << 16, np.uint8)
+    kinds[[ord(c) for c in SPACES + ".,;:!?\"'()[]"]] = 0
+    # Scripts without spaces between words: South-East Asian ones, kana and Chinese characters.
+    for first, last in ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF)):
+        kinds[first : last + 1] = 2
+    return kinds
+
+
+KINDS = _kinds()
+SLICE = 1 << 20
+
+
+@functools.cache
+def _powers(base: int) -> np.ndarray:
+    return np.cumprod(np.full(2 * SLICE, base, np.uint64)) * np.uint64(pow(base, -1, 1 << 64))
+
+
+def _slices(text: str) -> Iterator[str]:
+    """A long text in slices that end with a word, unless a word is longer than a slice."""
+    while len(text) > SLICE:
+        cut = text.rfind(" ", 0, SLICE) + 1 or SLICE
+        yield text[:cut]
+        text = text[cut:]
+    yield text
+
+
+def _word_hashes(texts: list[str]) -> list[np.ndarray]:
+    """Hashed words of each text, all texts at once.
+
+    A word's hash is the sum of its code points times rising powers of a number. The powers run
+    through all texts; each sum is then divided by the power its word begins with.
+    """
+    codes = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), "<u4")
+    kind = KINDS[np.minimum(codes, len(KINDS) - 1)]
+    begins = (kind == 2) | (kind == 1)
+    begins[1:] &= (kind[1:] == 2) | (kind[:-1] != 1)
+    starts = np.flatnonzero(begins)
+    if not len(starts):
+        return [np.zeros(0, "<u2")] * len(texts)
+    values = codes * (kind > 0) * _powers(BASE)[: len(codes)]
+    hashes = mix(np.add.reduceat(values, starts) * _powers(pow(BASE, -1, 1 << 64))[starts])
+    ends = np.cumsum([len(t) + 1 for t in texts])[:-1]
+    return np.split((hashes >> np.uint64(48)).astype("<u2"), np.searchsorted(starts, ends))
+
+
 def word_buckets(texts: list[str]) -> list[np.ndarray]:
-    """Hashed words of each text, without case and surrounding punctuation."""
+    """Hashed words of each text, without case and punctuation."""
     found = []
-    for part in batches_of_texts(texts):
-        words = [WORDS.findall(t.lower()) for t in part]
-        flat = np.array([w.strip(".,;:!?\"'()[]") for ws in words for w in ws], dtype=object)
-        hashes = pd.util.hash_array(flat, categorize=False) if len(flat) else np.zeros(0, np.uint64)
-        found += np.split((hashes >> np.uint64(48)).astype("<u2"), np.cumsum([len(ws) for ws in words])[:-1])
+    for part in batches_of_texts(texts, SLICE // 2):
+        part = [t.lower() for t in part]
+        if sum(map(len, part)) + len(part) > SLICE:
+            found += [np.concatenate([_word_hashes([s])[0] for s in _slices(t)]) for t in part]
+        else:
+            found += _word_hashes(part)
     return found
 
 
@@ -107,17 +158,28 @@ def latent_basis(items: DataFrame, weights: np.ndarray, place: np.ndarray, rank:
 # --- Search -----------------------------------------------------------------------
 
 
-def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
-    """Length of the longest common subsequence, one machine addition per word of ``b``."""
-    places: dict[int, int] = {}
-    for i, word in enumerate(a.tolist()):
-        places[word] = places.get(word, 0) | 1 << i
-    full = (1 << len(a)) - 1
-    free = full
-    for word in b.tolist():
-        if hit := free & places.get(word, 0):
-            free = ((free + hit) | (free - hit)) & full
-    return len(a) - free.bit_count()
+class Words:
+    """The words of an item or answer, ready to be looked for in many passages."""
+
+    def __init__(self, words: np.ndarray):
+        self.size, self.places, self.known = len(words), {}, np.zeros(BUCKETS, bool)
+        self.known[words] = True
+        for i, word in enumerate(words.tolist()):
+            self.places[word] = self.places.get(word, 0) | 1 << i
+
+    def common(self, passage: np.ndarray, least: float) -> float:
+        """Share of the words in the longest common subsequence with ``passage``; 0 if surely below ``least``.
+
+        Takes one machine addition for each word of the passage that occurs here at all.
+        """
+        shared = passage[self.known[passage]].tolist()
+        if len(shared) < least * self.size:
+            return 0.0
+        full = free = (1 << self.size) - 1
+        for word in shared:
+            if hit := free & self.places[word]:
+                free = ((free + hit) | (free - hit)) & full
+        return (self.size - free.bit_count()) / self.size
 
 
 def unit_rows(x: np.ndarray) -> np.ndarray:
@@ -180,6 +242,8 @@ def _found_in_block(
     # Windows have the power of two next to the item's length.
     sizes = np.array([max(16, 1 << int(np.ceil(np.log2(0.75 * len(w))))) for w in item_words])
     by_window = {int(s): np.flatnonzero(sizes == s) for s in np.unique(sizes)}
+    # What each word adds to the product of a window with each item in the latent space.
+    scores = {size: (table @ vectors[members].T).astype(np.float32) for size, members in by_window.items()}
     squares = weights.astype(np.float32) ** 2
     item_squares = {}
     for size, members in by_window.items():
@@ -187,16 +251,16 @@ def _found_in_block(
         of_items = np.unique(np.concatenate([item_words[i] for i in members]))
         item_squares[size][of_items] = squares[of_items]
     shared = packed.sparkSession.sparkContext.broadcast(
-        (table.astype(np.float32), vectors.astype(np.float32), place, squares, item_squares)
+        (scores, place, squares, item_squares)
     )
 
-    def matches(every: np.ndarray) -> Iterator[tuple]:
-        table, vectors, place, squares, item_squares = shared.value
+    def matches(every: np.ndarray, wanted: list[Words], answered: list[Words]) -> Iterator[tuple]:
+        scores, place, squares, item_squares = shared.value
         reach = 2 * max(by_window)
         for at in range(0, len(every), PIECE_WORDS):
             words = every[at : at + PIECE_WORDS + reach]
             norms = np.append(0, np.cumsum(squares[words], dtype=np.float64))
-            sums = None
+            places = place[words]
             for size, members in by_window.items():
                 last = max(len(words) - size, 0)
                 starts = np.append(np.arange(0, last, size // 4), last)
@@ -207,25 +271,27 @@ def _found_in_block(
                 open_ = np.flatnonzero(inside[ends] - inside[starts] >= min_cosine**2 * norm)
                 if not len(open_):
                     continue
-                if sums is None:
-                    own = np.flatnonzero(place[words] >= 0)
-                    sums = np.zeros((len(own) + 1, rank), np.float32)
-                    np.cumsum(table[place[words[own]]], axis=0, out=sums[1:])
+                # Only words of items in these windows count.
+                cover = np.bincount(starts[open_], minlength=len(words) + 1) - np.bincount(ends[open_], minlength=len(words) + 1)
+                own = np.flatnonzero((np.cumsum(cover[:-1]) > 0) & (places >= 0))
+                sums = np.zeros((len(own) + 1, len(members)), np.float32)
+                np.cumsum(scores[size][places[own]], axis=0, out=sums[1:])
                 low, high = np.searchsorted(own, starts[open_]), np.searchsorted(own, ends[open_])
-                near = (sums[high] - sums[low]) @ vectors[members].T / np.sqrt(norm[open_] + 1e-9)[:, None]
+                near = (sums[high] - sums[low]) / np.sqrt(norm[open_] + 1e-9)[:, None]
                 for i, j in np.argwhere(near >= min_cosine):
                     item, start = members[j], starts[open_[i]]
-                    a = item_words[item]
-                    region = words[max(start - len(a) // 2, 0) : start + size + len(a) // 2]
-                    common = common_subsequence(a, region) / len(a)
+                    reach_back = len(item_words[item]) // 2
+                    region = words[max(start - reach_back, 0) : start + size + reach_back]
+                    common = wanted[item].common(region, min_loose)
                     if common >= min_loose:
-                        said = common_subsequence(answers[item], region) / len(answers[item])
+                        said = answered[item].common(region, 0)
                         if common >= min_common or said >= 0.8:
                             yield ids[item], float(near[i, j]), common, said
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        wanted, answered = [Words(w) for w in item_words], [Words(w) for w in answers]
         for batch in batches:
-            found = [(d, *m) for d, data in zip(batch["doc_id"], batch["words"]) for m in matches(unpack(data))]
+            found = [(d, *m) for d, data in zip(batch["doc_id"], batch["words"]) for m in matches(unpack(data), wanted, answered)]
             yield pd.DataFrame(found, columns=["doc_id", "item_id", "cosine", "common", "answer"])
 
     return packed.where("doc_id is not null").mapInPandas(search, MATCHES)

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.llm.common import digest, stage, text_or_empty
@@ -127,6 +127,23 @@ def element_frequencies(texts: DataFrame) -> np.ndarray:
     return result
 
 
+def likely_among(docs: DataFrame, node: Column, nodes: DataFrame, bits: int = 1 << 26) -> DataFrame:
+    """``docs`` without most of those whose ``node`` is not in ``nodes``; none in it is lost.
+
+    The nodes leave bits in a map of fixed size (8 MB at most), which goes to every task. So
+    texts that no pair needs are not shuffled, however many nodes there are.
+    """
+    def place(column: Column) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(bits))
+
+    seen = nodes.select(place(F.col("node")).alias("place"))
+    marks = seen.groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("marks"))
+    bit = F.bitmap_bit_position(place(node))
+    byte = F.conv(F.hex(F.substring(marks["marks"], (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, (bit % 8).cast("int")) == 1
+    return docs.join(F.broadcast(marks), (F.bitmap_bucket_number(place(node)) == marks["bucket"]) & marked, "left_semi")
+
+
 def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     """Pairs (a, b) of ``texts`` (node, label, text) with different labels that may reach the threshold.
 
@@ -216,7 +233,7 @@ def group_near_duplicates(
 
     involved = shared.select("node").distinct()
     texts = stage(
-        docs.select(node.alias("node"), text.alias("text")).join(involved, "node", "left_semi").dropDuplicates(["node"]), "texts"
+        likely_among(docs, node, involved).select(node.alias("node"), text.alias("text")).join(involved, "node", "left_semi").dropDuplicates(["node"]), "texts"
     )
     pair = [F.least("node", "rep").alias("a"), F.greatest("node", "rep").alias("b")]
     star = stage(shared.join(reps, "key").where("node <> rep").where(alike).select(*pair).distinct(), "star-pairs")

@@ -135,7 +135,7 @@ def test_items_reworded_with_rare_words_are_found(spark):
     for i, item in enumerate(items):
         texts[i][50:50] = [f"rare{i}x{k}" if k % 5 == 2 else w for k, w in enumerate(item)]
     codes = [decontamination.word_buckets([" ".join(w) for w in ws]) for ws in (texts, items)]
-    want = {(d, i) for d, b in enumerate(codes[0]) for i, a in enumerate(codes[1]) if decontamination.common_subsequence(a, b) >= 0.7 * len(a)}
+    want = {(d, i) for d, b in enumerate(codes[0]) for i, a in enumerate(codes[1]) if decontamination.Words(a).common(b, 0) >= 0.7}
     assert {(i, i) for i in range(20)} <= want
     benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
     got = decontamination.find_benchmark_items(doc_frame(spark, [" ".join(t) for t in texts]), benchmark).collect()
@@ -149,7 +149,7 @@ def test_common_subsequence():
         for i, x in enumerate(a):
             for j, y in enumerate(b):
                 table[i + 1, j + 1] = table[i, j] + 1 if x == y else max(table[i, j + 1], table[i + 1, j])
-        assert decontamination.common_subsequence(a, b) == table[-1, -1]
+        assert decontamination.Words(a).common(b, 0) * len(a) == pytest.approx(table[-1, -1])
 
 
 def test_token_files(spark, tmp_path):
