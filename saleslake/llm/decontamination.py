@@ -275,9 +275,9 @@ def _found_in_block(
                 cover = np.bincount(starts[open_], minlength=len(words) + 1) - np.bincount(ends[open_], minlength=len(words) + 1)
                 own = np.flatnonzero((np.cumsum(cover[:-1]) > 0) & (places >= 0))
                 sums = np.zeros((len(own) + 1, len(members)), np.float32)
-                np.cumsum(scores[size][places[own]], axis=0, out=sums[1:])
+                np.cumsum(scores[size].take(places[own], axis=0), axis=0, out=sums[1:])
                 low, high = np.searchsorted(own, starts[open_]), np.searchsorted(own, ends[open_])
-                near = (sums[high] - sums[low]) / np.sqrt(norm[open_] + 1e-9)[:, None]
+                near = (sums.take(high, axis=0) - sums.take(low, axis=0)) / np.sqrt(norm[open_] + 1e-9).astype(np.float32)[:, None]
                 for i, j in np.argwhere(near >= min_cosine):
                     item, start = members[j], starts[open_[i]]
                     reach_back = len(item_words[item]) // 2
