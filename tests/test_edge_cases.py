@@ -221,7 +221,7 @@ def test_results_do_not_depend_on_partitioning(spark):
     )
 
 
-def test_daily_partials_combine_to_daily_gold(spark):
+def test_partial_sums_combine_to_gold(spark):
     rows = [
         {"transaction_id": f"T{i}", "customer_id": [None, "a", "b", "a"][i % 4],
          "transaction_date": dt.date(2024, 1, 1 + i % 3) if i % 5 else None,
@@ -230,8 +230,9 @@ def test_daily_partials_combine_to_daily_gold(spark):
     ]
     s = silver_of(spark, rows)
     first, second = s.filter(F.col("transaction_id") < "T2"), s.filter(F.col("transaction_id") >= "T2")
-    partials = marts.daily_partials(first).unionByName(marts.daily_partials(second))
-    pairs = marts.daily_customer_pairs(first).unionByName(marts.daily_customer_pairs(second))
-    combined = marts.daily_from_partials(partials, pairs)
-    direct = marts.daily_sales(s)
-    assert combined.exceptAll(direct).count() == 0 and direct.exceptAll(combined).count() == 0
+    sums, values = (build(first).unionByName(build(second)) for build in (marts.gold_sums, marts.gold_values))
+    merged = marts.gold_from_state(sums, values)
+    builders = (marts.daily_sales, marts.category_summary, marts.salesperson_summary)
+    for table, build in zip(marts.GOLD_TABLES, builders):
+        combined, direct = marts.rows_of_table(merged, table), build(s)
+        assert combined.exceptAll(direct).count() == 0 and direct.exceptAll(combined).count() == 0
