@@ -7,9 +7,9 @@ table (one row per sales day, however many transactions), using Spark's
 regression aggregates; nothing is collected to the driver.
 
 A stray far-future or far-past date must not move the horizon or tilt the
-trend. Where sales have dense runs (at least ``min_days_in_window`` sales days
-within ``window_days``), the history spans from the first to the last of them;
-a history without any counts in full.
+trend. A sales day is stray if fewer than ``min_near`` others lie within
+``near_days`` of it, before or after; a history of such days alone counts in
+full. Sparse months, down to one sales day each, are history like any other.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ def daily_forecast(
     daily: DataFrame,
     horizon: int = 28,
     z: float = 1.96,
-    window_days: int = 28,
-    min_days_in_window: int = 14,
+    near_days: int = 100,
+    min_near: int = 3,
 ) -> DataFrame:
     """Forecast gross and net for the ``horizon`` days after the history.
 
@@ -40,14 +40,12 @@ def daily_forecast(
         F.dayofweek("transaction_date").alias("dow"),
         *[F.col(m).cast("double").alias(m) for m in MEASURES],
     )
-    before = Window.orderBy("t").rangeBetween(-(window_days - 1), 0)
-    after = Window.orderBy("t").rangeBetween(0, window_days - 1)
-    dense = F.greatest(F.count("*").over(before), F.count("*").over(after)) >= min_days_in_window
-    dated = dated.withColumn("_dense", F.when(dense, F.col("t")))
+    around = Window.orderBy("t").rangeBetween(-near_days, near_days)
     hist = (
-        dated.withColumn("end_day", F.coalesce(F.max("_dense").over(everything), F.max("t").over(everything)))
-        .withColumn("start_day", F.coalesce(F.min("_dense").over(everything), F.min("t").over(everything)))
-        .filter(F.col("t").between(F.col("start_day"), F.col("end_day")))
+        dated.withColumn("usual", F.count("*").over(around) > min_near)
+        .withColumn("any_usual", F.max("usual").over(everything))
+        .filter(F.col("usual") | ~F.col("any_usual"))
+        .withColumn("end_day", F.max("t").over(everything))
     )
     for m in MEASURES:
         hist = hist.withColumns(

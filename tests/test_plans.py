@@ -245,6 +245,18 @@ def test_forecast_ignores_stray_dates(spark):
     assert abs(fc[0].forecast_total_sales - 160.0) < 1.0
 
 
+def test_forecast_starts_after_the_last_sale(spark):
+    """Daily sales until July, then one every third day: the sparse months count, too."""
+    start = dt.date(2024, 1, 1)
+    days = [*range(200), *range(200, 378, 3)]
+    rows = [(start + dt.timedelta(days=i), 50.0 + i, 40.0 + i) for i in days] + [(dt.date(2099, 1, 1), 5.0, 5.0), (None, 1.0, 1.0)]
+    daily = spark.createDataFrame(rows, "transaction_date date, total_sales double, net_sales double")
+    fc = forecast.daily_forecast(daily, horizon=5).collect()
+    last = days[-1]
+    assert [r.forecast_date for r in fc] == [start + dt.timedelta(days=last + k) for k in range(1, 6)]
+    assert [round(r.forecast_total_sales, 3) for r in fc] == [51.0 + last + k for k in range(5)]
+
+
 def test_approx_distinct_counts_empty_string(spark):
     df = spark.createDataFrame([("d", ""), ("d", "a"), ("d", None)], "g string, customer_id string")
     assert approx.approx_distinct_by(df, ["g"], "customer_id").first()[1] == 2
