@@ -47,7 +47,8 @@ MORE_RULES = (
     Rule("code_host_token", r"gh[pousr]_[A-Za-z0-9]{36}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("cloud_key", r"AIza[A-Za-z0-9_-]{35}"),
-    Rule("signed_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
+    # A token starts where its run of characters does; other starts would search a long run again and again.
+    Rule("signed_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
     Rule("url_login", r"://[A-Za-z0-9._%+-]{1,64}:[^\x20\x09-\x0D/@:]{3,64}@"),
 )
 RULES = BASE_RULES + MORE_RULES

@@ -42,6 +42,15 @@ def test_secrets(spark, tmp_path):
     assert (rows[4].spans, rows[4].n_hex) == ("", 0)
 
 
+def test_signed_tokens_in_long_runs(spark):
+    # Made up for the test: runs that begin like a token again and again, then one token.
+    token = "eyJ" + "a" * 12 + "." + "b" * 12 + "." + "c" * 12
+    run = "eyJ" * 300_000
+    docs = doc_frame(spark, [run, f"{run} {token}", f"({token})"])
+    rows = secret_scan.scan_secrets(docs).orderBy("doc_id").collect()
+    assert [[tuple(s) for s in r.found.signed_token] for r in rows] == [[], [(900_001, 900_042)], [(1, 42)]]
+
+
 def test_every_match_has_the_trigrams_of_its_query():
     samples = {"assign": "ApiKey=12345678", "access": "AKIA0000", "chat_token": "xoxb-1234567890", "url_login": "a://bc:def@"}
     for rule in secret_scan.RULES:
