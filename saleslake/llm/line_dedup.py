@@ -3,9 +3,9 @@
 Line keys are counted in levelled sorted runs. Each batch of documents leaves
 one run of (key, documents); when a level holds ``fanout`` runs they are merged
 into one run of the next level, so every count is rewritten only
-logarithmically often. A batch is first anti-joined with the keys that the
-runs already hold often enough, so a line known to be boilerplate is never
-counted again.
+logarithmically often. A new batch is anti-joined with the keys that the runs
+already hold often enough, so a line known to be boilerplate is never stored
+again. It is counted before that, so a very common line moves as one row a task.
 """
 
 from __future__ import annotations
@@ -40,9 +40,10 @@ class LineRuns:
 
     def add(self, keys: DataFrame) -> None:
         """Count a batch: one row of ``keys`` for each document and distinct key."""
+        counts = keys.groupBy("key").agg(F.count("*").alias("n_docs"))
         if self.levels:
-            keys = keys.join(self.frequent(), "key", "left_anti")
-        self._store(0, keys.groupBy("key").agg(F.count("*").alias("n_docs")))
+            counts = counts.join(self.frequent(), "key", "left_anti")
+        self._store(0, counts)
 
     def frequent(self) -> DataFrame:
         """Keys found in at least ``min_docs`` documents so far."""
@@ -90,9 +91,11 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, b
     for number in range(batches):
         part = keyed.where(batch == number).select(F.explode(F.array_distinct("keys")).alias("key"))
         runs.add(part.where(F.col("key").isNotNull()))
+    # Joined from storage, so that adaptive execution can broadcast few keys or split a frequent one.
+    common = stage(runs.frequent(), "common-lines")
     dropped = (
         keyed.select("text_key", F.posexplode("keys").alias("pos", "key"))
-        .join(runs.frequent(), "key", "left_semi")
+        .join(common, "key", "left_semi")
         .groupBy("text_key")
         .agg(F.collect_set("pos").alias("dropped"))
     )
