@@ -55,10 +55,16 @@ def version_history(versions: DataFrame) -> DataFrame:
     return with_net_sales(periods)
 
 
+# Every character that Unicode counts as white space.
+WHITE_SPACE = "\t\n\x0b\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+
+
 def _tidy(c: str) -> Column:
-    """Lower case without white space of any kind at the ends; NULL if nothing is left."""
-    text = F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+\z", ""))
-    return F.when(text != "", text)
+    """Lower case without white space of any kind at the ends; NULL if nothing is left.
+
+    Trimming looks at the ends only; a regular expression would try every character.
+    """
+    return F.nullif(F.lower(F.btrim(c, F.lit(WHITE_SPACE))), F.lit(""))
 
 
 def cleansed_silver(history: DataFrame) -> DataFrame:

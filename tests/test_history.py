@@ -24,6 +24,14 @@ def at(day):
     return dt.datetime(2024, 5, day)
 
 
+def test_tidy_text_is_trimmed_at_its_ends(spark):
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace() and not 0x1C <= c <= 0x1F]
+    texts = [f"{s}A{s}b{s}\n" for s in spaces] + ["".join(spaces), "", None, "\u200bX"]
+    out = spark.createDataFrame([(t,) for t in texts], "t string").select(history._tidy("t").alias("t"))
+    assert [r.t for r in out.collect()] == [f"a{s}b" for s in spaces] + [None, None, None, "\u200bx"]
+    assert "regexp" not in out._jdf.queryExecution().executedPlan().toString()
+
+
 def test_versions_have_periods(spark):
     rows = [
         {"landed_at": at(3), "total_amount": 12.0},
