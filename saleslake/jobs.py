@@ -370,7 +370,7 @@ def upsert_silver_amendments(spark: SparkSession, source_dir: str, lake: Lake |
     lake = _lake(spark, lake)
     merge.merge_versions(lake, merge.landed_versions(landing(spark, source_dir)))
     merge.merge_versions(lake, merge.amendment_versions(amendments(spark, source_dir)))
-    return merge.read_current(lake).orderBy("transaction_id")
+    return merge.read_current(lake)
 
 
 def transaction_versions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -25,24 +25,22 @@ def drop_incomplete(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -
 def latest_per_key(
     df: DataFrame,
     key: str,
-    order_by: Sequence[Column],
+    order_by: Sequence[str],
 ) -> DataFrame:
-    """Keep one row per non-NULL ``key``: the greatest by ``order_by``.
+    """Keep one row per non-NULL ``key``: the greatest by the columns ``order_by``.
 
-    Implemented as ``max(struct(order_by..., row))`` per key, an aggregate
+    Implemented as ``max(struct(order_by..., other columns))`` per key, an aggregate
     that combines map-side, so a key with many versions never gathers its
     rows in one task. Struct comparison puts NULL lowest, field by field.
     Rows still tied on every ordering field and value are identical.
     """
-    cols = df.columns
-    ordering = [c.alias(f"_o{i}") for i, c in enumerate(order_by)]
-    packed = F.struct(*ordering, F.struct(*[F.col(c) for c in cols]).alias("_row"))
+    rest = [c for c in df.columns if c != key and c not in order_by]
     best = (
         df.filter(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.max(packed).alias("_best"))
+        .agg(F.max(F.struct(*order_by, *rest)).alias("_best"))
     )
-    return best.select(*[F.col(f"_best._row.{c}").alias(c) for c in cols])
+    return best.select(*[F.col(key) if c == key else F.col(f"_best.{c}") for c in df.columns])
 
 
 def dedupe_latest_delivery(landing: DataFrame) -> DataFrame:
@@ -54,7 +52,7 @@ def dedupe_latest_delivery(landing: DataFrame) -> DataFrame:
     return latest_per_key(
         landing,
         "transaction_id",
-        [F.col("landed_at"), F.col("source_file"), F.col("status"), F.col("total_amount")],
+        ["landed_at", "source_file", "status", "total_amount"],
     )
 
 

@@ -7,17 +7,17 @@ greater gross. Choosing "the greatest version" is associative, commutative
 and idempotent, so batches can arrive in any order, be split anywhere and
 be replayed after a failure without changing the result.
 
-A merge stores its batch as one more part of the table and rewrites the whole
-only after several parts; rows never gather by id in one task because the
-choice is a ``max`` aggregate that combines map-side.
+A merge stores its batch as one more part of the table; several parts of about one
+size are rewritten as one, so what is written grows little faster than the input. A
+batch's rows never gather by id in one task because the choice is a ``max`` aggregate
+that combines map-side.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.functions.money import AMOUNT_TYPE, RATE_TYPE, discount_amount, net_amount
@@ -51,13 +51,12 @@ def amendment_versions(amendments: DataFrame) -> DataFrame:
     )
 
 
-def _version_order() -> list[Column]:
-    return [F.col("version_at"), F.col("from_amendment"), F.col("status"), F.col("total_amount")]
+VERSION_ORDER = ["version_at", "from_amendment", "status", "total_amount"]
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """One row per id: the winning version, with exact gross, rate, discount, net."""
-    best = latest_per_key(versions, "transaction_id", _version_order())
+    best = latest_per_key(versions, "transaction_id", VERSION_ORDER)
     gross = F.col("total_amount").try_cast(AMOUNT_TYPE)
     rate_ = F.col("discount_rate").try_cast(RATE_TYPE)
     return best.withColumns({"total_amount": gross, "discount_rate": rate_}).withColumn(
@@ -71,19 +70,24 @@ def merge_versions(lake: Lake, versions: DataFrame, name: str = CURRENT, max_par
     """Merge a batch of versions into the current table, newest wins.
 
     The batch is stored as one more part of the table, so a merge writes in
-    proportion to the batch; readers pick the latest version of each id. After
-    ``max_parts`` parts the table is rewritten as one. A batch stored twice
+    proportion to the batch; readers pick the latest version of each id. More than
+    ``max_parts`` parts of one level become one part of the next, so a row is rewritten
+    as often as there are levels, not with every few batches. A batch stored twice
     changes nothing.
     """
-    lake.write_part(latest_versions(versions), name, uuid.uuid4().hex)
-    if len(parts := lake.parts(name)) > max_parts:
-        lake.write_part(_latest_stored(lake, name, parts), name, uuid.uuid4().hex, parts)
-
-
-def _latest_stored(lake: Lake, name: str, parts: Iterable[str] | None = None) -> DataFrame:
-    return latest_per_key(lake.read(name, parts), "transaction_id", _version_order())
+    lake.write_part(latest_versions(versions), name, f"0-{uuid.uuid4().hex}")
+    level = 0
+    while len(parts := [p for p in lake.parts(name) if p.startswith(f"{level}-")]) > max_parts:
+        level += 1
+        merged = latest_per_key(lake.read(name, parts), "transaction_id", VERSION_ORDER)
+        lake.write_part(merged, name, f"{level}-{uuid.uuid4().hex}", parts)
 
 
 def read_current(lake: Lake, name: str = CURRENT) -> DataFrame:
-    """The current table in its published columns."""
-    return _latest_stored(lake, name).select(*CURRENT_COLUMNS)
+    """The current table in its published columns, by transaction id.
+
+    Each part holds an id once at most, so rows can go straight to their place in
+    the order: finding the latest versions and sorting them takes one shuffle.
+    """
+    placed = lake.read(name).repartitionByRange("transaction_id")
+    return latest_per_key(placed, "transaction_id", VERSION_ORDER).select(*CURRENT_COLUMNS).orderBy("transaction_id")

@@ -79,6 +79,24 @@ def test_upsert_is_idempotent_and_order_free(spark, small):
     assert _same(first, jobs.upsert_silver_amendments(spark, small))
 
 
+def test_merges_rewrite_a_row_once_a_level(spark, monkeypatch):
+    lake, written = Lake.fresh(spark), []
+    write = lake.write_part
+
+    def counted(df, name, part, instead_of=()):
+        write(df, name, part, instead_of)
+        written.append(lake.read(name, [part]).count())
+
+    monkeypatch.setattr(lake, "write_part", counted)
+    for i in range(11):
+        merge.merge_versions(lake, merge.landed_versions(landing_frame(spark, [{"transaction_id": f"T{i:02d}"}])), max_parts=3)
+    assert sum(written) <= 2 * 11
+    current = merge.read_current(lake)
+    assert [r.transaction_id for r in current.collect()] == [f"T{i:02d}" for i in range(11)]
+    # One shuffle both finds the latest versions and sorts them.
+    assert merge.read_current(lake)._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def test_quarantine_partitions_the_input(spark, odd):
     lake = Lake.fresh(spark)
     bad = jobs.quarantine_invalid_rows(spark, odd, lake)
