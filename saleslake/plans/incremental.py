@@ -139,11 +139,12 @@ def _stored_with_days(lake: Lake, name: str, parts: Iterable[str]) -> DataFrame:
     return lake.read(name, parts, hidden="landed_day date")
 
 
-def _replace_days(lake: Lake, name: str, rows: DataFrame, days: Sequence[dt.date]) -> None:
+def _replace_days(lake: Lake, name: str, rows: DataFrame, days: Sequence[dt.date], gathered: bool = False) -> None:
     """Replace the rows of some landing days (column ``landed_day``, not shown to readers).
 
     A day is a part of its own. A run over several months stores a part for each month
     instead, which keeps folders few; a day in one is replaced by rewriting that month.
+    Rows that come from such parts are ``gathered`` and are written without a shuffle.
     """
     held = _parts_with(lake, name, days)
     months = {p for p in held if len(p) == 7}
@@ -154,7 +155,8 @@ def _replace_days(lake: Lake, name: str, rows: DataFrame, days: Sequence[dt.date
         rows = rows.unionByName(rest)
     month = F.date_format("landed_day", "yyyy-MM")
     part = F.when(month.isin(sorted(months)), month).otherwise(F.col("landed_day").cast("string"))
-    lake.overwrite_parts(rows.withColumn("part", part).hint("rebalance", "part"), name, "part", held, hidden="landed_day")
+    rows = rows.withColumn("part", part)
+    lake.overwrite_parts(rows if gathered else rows.hint("rebalance", "part"), name, "part", held, hidden="landed_day")
 
 
 def refresh_landing_days(
@@ -170,9 +172,9 @@ def refresh_landing_days(
     at = at or dt.datetime.now(dt.timezone.utc)
     _replace_days(lake, BRONZE, layers.to_bronze(_landed_on(landing, days), at), days)
     bronze = _stored_with_days(lake, BRONZE, _parts_with(lake, BRONZE, days)).where(_on(days))
-    _replace_days(lake, SILVER, layers.to_silver(bronze, at=at, carry=["landed_day"]), days)
+    _replace_days(lake, SILVER, layers.to_silver(bronze, at=at, carry=["landed_day"]), days, gathered=True)
 
-    silver = layers.to_silver(bronze, at=at, carry=["landed_day"])
+    silver = _stored_with_days(lake, SILVER, _parts_with(lake, SILVER, days)).where(_on(days))
     months = sorted({str(d)[:7] for d in days})
     touched = None
     for name, build in ((SUMS, marts.gold_sums), (VALUES, marts.gold_values)):

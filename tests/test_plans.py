@@ -297,6 +297,20 @@ def test_merged_batches_count_once(spark):
         assert _same(marts.rows_of_table(merged, table), build(silver))
 
 
+def test_silver_of_a_landing_day_is_written_without_a_shuffle(spark, monkeypatch):
+    lake, plans = Lake.fresh(spark), {}
+    write = lake.overwrite_parts
+
+    def seen(df, name, *args, **kwargs):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        write(df, name, *args, **kwargs)
+
+    monkeypatch.setattr(lake, "overwrite_parts", seen)
+    incremental.refresh_landing_days(lake, landing_frame(spark, [{}]), [dt.date(2024, 3, 18)])
+    assert "Exchange" in plans[refresh.BRONZE] and "Exchange" not in plans[refresh.SILVER]
+    assert lake.read(refresh.SILVER).count() == 1
+
+
 @pytest.mark.parametrize("year", [2000, 2100])
 def test_incremental_with_an_empty_batch(spark, small, year):
     cutoff = dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc)
