@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,6 +64,20 @@ def write_observed(
     return WriteResult(name, rows, columns, got)
 
 
+def write_together(lake: Lake, tables: Mapping[str, Callable[[], DataFrame]], at_once: int = 4) -> list[WriteResult]:
+    """Write tables that do not depend on each other, some at once; results in the given order.
+
+    While the last tasks of one table run, those of the next use the free cores.
+    """
+    in_thread = inheritable_thread_target(lake.spark)
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [
+            pool.submit(in_thread(lambda name=name, build=build: write_observed(lake, build(), name)))
+            for name, build in tables.items()
+        ]
+        return [r.result() for r in running]
+
+
 def report_frame(spark: SparkSession, results: Sequence[WriteResult], with_columns: bool = True) -> DataFrame:
     """(table_name, row_count[, column_count]) rows for written tables."""
     if with_columns:
@@ -124,11 +140,8 @@ def build_silver(
 def build_gold(lake: Lake) -> list[WriteResult]:
     """Aggregate the stored Silver into the three Gold tables."""
     silver = lake.read(SILVER)
-    return [
-        write_observed(lake, marts.daily_sales(silver), GOLD_DAILY),
-        write_observed(lake, marts.category_summary(silver), GOLD_CATEGORY),
-        write_observed(lake, marts.salesperson_summary(silver), GOLD_SALESPERSON),
-    ]
+    builders = {GOLD_DAILY: marts.daily_sales, GOLD_CATEGORY: marts.category_summary, GOLD_SALESPERSON: marts.salesperson_summary}
+    return write_together(lake, {name: lambda build=build: build(silver) for name, build in builders.items()})
 
 
 def refresh(
@@ -164,7 +177,7 @@ def run_analyses(lake: Lake) -> list[WriteResult]:
     """
     silver = lake.read(SILVER)
     gold = {name: lake.read(name) for name in (GOLD_DAILY, GOLD_CATEGORY, GOLD_SALESPERSON)}
-    return [write_observed(lake, build(silver, gold), name) for name, build in ANALYSES.items()]
+    return write_together(lake, {name: lambda build=build: build(silver, gold) for name, build in ANALYSES.items()})
 
 
 BRONZE_ORDERS = "bronze_orders"

@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import threading
 
 import pandas as pd
 import pytest
@@ -311,6 +312,19 @@ def test_silver_of_a_landing_day_is_written_without_a_shuffle(spark, monkeypatch
     assert lake.read(refresh.SILVER).count() == 1
 
 
+def test_analyses_run_side_by_side(spark, small, monkeypatch):
+    lake = Lake.fresh(spark)
+    refresh.refresh(lake, spark.read.parquet(f"{small}/txn_landing.parquet"))
+    both = threading.Barrier(2, timeout=60)
+
+    def build(silver, gold):
+        both.wait()  # goes on only when the other one has started
+        return silver.groupBy("region").count()
+
+    monkeypatch.setattr(refresh, "ANALYSES", {"one": build, "two": build})
+    assert [r.table for r in refresh.run_analyses(lake)] == ["one", "two"]
+
+
 @pytest.mark.parametrize("year", [2000, 2100])
 def test_incremental_with_an_empty_batch(spark, small, year):
     cutoff = dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc)
