@@ -38,17 +38,19 @@ def csv_fields(line: Column | str) -> Column:
     """Split one CSV line into an array of unquoted field values.
 
     An empty line gives an empty array. Quoted fields lose their enclosing
-    quotes and have doubled quotes collapsed.
+    quotes and have doubled quotes collapsed. Only lines with a quote need the
+    regular expression; others are split at their commas, which is cheaper.
     """
     line = _col(line)
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
-    return F.transform(
-        F.when(line == "", F.array().cast("array<string>")).otherwise(raw),
+    quoted = F.transform(
+        F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1),
         lambda f: F.when(
             f.startswith('"'),
             F.regexp_replace(F.regexp_extract(f, rf'^"({_QUOTED})"?$', 1), '""', '"'),
         ).otherwise(f),
     )
+    plain = F.when(line == "", F.array().cast("array<string>")).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), quoted).otherwise(plain)
 
 
 def strict_date(c: Column | str) -> Column:
