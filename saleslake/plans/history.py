@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType
 
 from saleslake.operators import marts
 from saleslake.operators.layers import with_net_sales
+from saleslake.plans.refresh import write_together
 from saleslake.schemas import TRANSACTION_COLUMNS
 from saleslake.sources.tables import Lake
 
@@ -62,9 +63,12 @@ WHITE_SPACE = "\t\n\x0b\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x2
 def _tidy(c: str) -> Column:
     """Lower case without white space of any kind at the ends; NULL if nothing is left.
 
-    Trimming looks at the ends only; a regular expression would try every character.
+    Trimming characters from a list is slow, so text that begins and ends with a
+    printable ASCII character is left as it is.
     """
-    return F.nullif(F.lower(F.btrim(c, F.lit(WHITE_SPACE))), F.lit(""))
+    last = F.substring(c, -1, 1)
+    bare = (F.col(c) >= "!") & (F.col(c) < "\x7f") & (last >= "!") & (last < "\x7f")
+    return F.nullif(F.lower(F.when(bare, F.col(c)).otherwise(F.btrim(c, F.lit(WHITE_SPACE)))), F.lit(""))
 
 
 def cleansed_silver(history: DataFrame) -> DataFrame:
@@ -101,6 +105,5 @@ def store_cleansed_silver(lake: Lake, versions: DataFrame) -> DataFrame:
 def refresh_cleansed(lake: Lake, versions: DataFrame) -> DataFrame:
     """Store cleansed Silver and its Gold tables beside the uncleansed ones; the Gold rows."""
     silver = store_cleansed_silver(lake, versions)
-    for name, build in GOLD_BUILDERS.items():
-        lake.overwrite(build(silver), f"{name}_cleansed")
+    write_together(lake, {f"{name}_cleansed": lambda build=build: build(silver) for name, build in GOLD_BUILDERS.items()})
     return gold_rows({name: lake.read(f"{name}_cleansed") for name in GOLD_BUILDERS})

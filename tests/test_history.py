@@ -24,6 +24,24 @@ def at(day):
     return dt.datetime(2024, 5, day)
 
 
+def test_white_space_goes_from_either_end_whatever_stands_at_the_other(spark):
+    spaces = list(history.WHITE_SPACE)
+    texts = [t for w in spaces for t in (f"A{w}b{w}", f"{w}A{w}b", f"É{w}b{w}", f"{w}~{w}É")]
+    out = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", history._tidy("t").alias("t"))
+    expected = [t for w in spaces for t in (f"a{w}b", f"a{w}b", f"é{w}b", f"~{w}é")]
+    assert [r.t for r in out.orderBy("i").collect()] == expected
+
+
+def test_cleansed_gold_tables_are_written_together(spark, tmp_path, monkeypatch):
+    together = []
+    write = history.write_together
+    monkeypatch.setattr(history, "write_together", lambda lake, tables: together.append(set(tables)) or write(lake, tables))
+    sale = merge.landed_versions(landing_frame(spark, [{"landed_at": at(1)}]))
+    out = history.refresh_cleansed(Lake(spark, str(tmp_path)), sale).collect()
+    assert together == [{f"{name}_cleansed" for name in history.GOLD_BUILDERS}]
+    assert [r.transaction_count for r in out] == [1, 1, 1]
+
+
 def test_tidy_text_is_trimmed_at_its_ends(spark):
     spaces = [chr(c) for c in range(0x3001) if chr(c).isspace() and not 0x1C <= c <= 0x1F]
     texts = [f"{s}A{s}b{s}\n" for s in spaces] + ["".join(spaces), "", None, "\u200bX"]
