daily_incremental_refresh: hold fewer and narrower rows in each task

Symptom: a first load of many months spills to disk when tasks have little memory.
Evidence: with 2.1 million rows and 3 cores sharing a 1.2 GB heap, Spark's event log shows 575 MB spilled: by sorting whole rows before they are written to their folders, and by looking for repeated customers and products among rows that already carried long labels.
Fix: tasks write to up to 16 folders at once instead of sorting first; repeats are found in the needed columns only, one measure at a time, and labelled afterwards; stored state is merged by a number for each Gold row instead of its full key.
Effect: at 1 GB of input CPU 1613 -> 1675 s, shuffle 5.92 -> 5.07 GB, spill 0.34 -> 0.00 GB, read 4.17 -> 4.80 GB, longest task 25 -> 34 s, peak JVM execution memory of a task 872 -> 671 MB; at 6 GB of input CPU 8895 -> 8070 s, shuffle 29.48 -> 29.14 GB, spill 15.23 -> 1.86 GB, read 24.37 -> 25.93 GB, longest task 107 -> 124 s, peak JVM execution memory of a task 2148 -> 1376 MB; with hot keys, at 1 GB of input CPU 1572 -> 1564 s, shuffle 5.61 -> 4.63 GB, spill 0.08 -> 0.00 GB, read 3.83 -> 4.38 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 839 -> 638 MB.

@@ -9,6 +9,7 @@ more than any other. Distinct counts stay exact.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -152,13 +153,15 @@ def gold_values(silver: DataFrame, tables: Sequence[str] = tuple(GOLD_TABLES), a
     """Distinct values behind the distinct counts of each Gold row: (key, measure, value).
 
     However often a customer buys, it is one row, so a hot customer costs no more than any other.
+    Each measure finds its values in a narrow scan of its own and is labelled afterwards, so a
+    task holds only the columns that tell the values of one measure apart.
     """
     held = [
-        F.struct(_gold_key(t).alias("key"), F.lit(m).alias("measure"), F.col(c).alias("value"))
+        silver.select(*also, *GOLD_TABLES[t][0], F.col(c).alias("value")).where("value is not null").distinct()
+        .select(*also, _gold_key(t).alias("key"), F.lit(m).alias("measure"), "value")
         for t in tables for m, c in GOLD_TABLES[t][2].items()
     ]
-    rows = silver.select(*also, F.explode(F.array(*held)).alias("held")).select(*also, "held.*")
-    return rows.where("value is not null").distinct()
+    return reduce(DataFrame.unionByName, held)
 
 
 def gold_from_state(sums: DataFrame, values: DataFrame) -> DataFrame:

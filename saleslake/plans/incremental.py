@@ -45,10 +45,12 @@ def update_gold(lake: Lake, touched: DataFrame, tables: Iterable[str] = GOLD_TAB
 
     Other rows stay as stored; a row whose key has no state left goes.
     """
-    lake.overwrite(touched.select("key").distinct(), TOUCHED_KEYS)
+    lake.overwrite(touched.select("key").distinct().withColumn("number", F.monotonically_increasing_id()), TOUCHED_KEYS)
     touched = lake.read(TOUCHED_KEYS)
-    state = [lake.read(name).join(touched, "key", "left_semi") for name in (SUMS, VALUES)]
-    lake.overwrite(marts.gold_from_state(*state), TOUCHED_ROWS)
+    # State is grouped by the key's number, which takes a fraction of the memory of the key itself.
+    state = [lake.read(name).join(touched, "key").drop("key").withColumnRenamed("number", "key") for name in (SUMS, VALUES)]
+    merged = marts.gold_from_state(*state).withColumnRenamed("key", "number")
+    lake.overwrite(merged.join(touched, "number").drop("number"), TOUCHED_ROWS)
     for table in tables:
         keys, columns, _ = GOLD_TABLES[table]
         rows = marts.rows_of_table(lake.read(TOUCHED_ROWS), table)

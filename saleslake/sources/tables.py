@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+@contextmanager
+def _unsorted_writes(spark: SparkSession, writers: int = 16) -> Iterator[None]:
+    """Let a task write to several folders at once. By default it first sorts all its rows by
+    folder, and a task that can't hold them spills. It still sorts those of more than ``writers`` folders."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(writers))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 class Lake:
     """Path-based Parquet tables under ``root``.
 
@@ -159,7 +173,8 @@ class Lake:
         """
         if self.WHOLE in self.parts(name):
             raise ValueError(f"{name} was written as a whole and has no parts to replace")
-        new, gone = self._write_by(df, f"{name}/{uuid.uuid4().hex}", by), set(replaced)
+        with _unsorted_writes(self.spark):
+            new, gone = self._write_by(df, f"{name}/{uuid.uuid4().hex}", by), set(replaced)
         self._publish(name, df.drop(by, hidden).schema, lambda old: {k: v for k, v in old.items() if k not in gone} | new)
 
     def overwrite_views(self, df: DataFrame, by: str, tables: dict[str, tuple[list[str], set[str] | None]]) -> None:

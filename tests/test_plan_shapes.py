@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -56,3 +57,10 @@ def test_scans_read_only_needed_columns(spark, small):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     for unused in ("product_name", "payment_method", "store_id", "landed_at"):
         assert unused not in scan
+
+
+def test_distinct_values_are_found_before_they_are_labelled(spark, small):
+    # A task that looks for repeats holds its rows, so these have the needed columns only.
+    plan = _plan(marts.gold_values(jobs.silver(spark, small)))
+    held = set(re.findall(r"HashAggregate\(keys=\[(.*?)\]", re.sub(r"#\d+", "", plan)))
+    assert held == {"transaction_date, value", "category, value", "sales_person, region, value"}

@@ -35,6 +35,25 @@ def test_a_failed_write_keeps_the_old_table(spark):
     assert not lake.exists("new")
 
 
+@pytest.mark.parametrize("folders", [3, 40])
+def test_parts_are_written_without_sorting_their_rows(spark, monkeypatch, folders):
+    lake, setting = Lake.fresh(spark), "spark.sql.maxConcurrentOutputFileWriters"
+    before, write, seen = spark.conf.get(setting), lake._write_by, []
+
+    def noted(*args):
+        seen.append(int(spark.conf.get(setting)))  # at 0 every task sorts all of its rows first
+        return write(*args)
+
+    monkeypatch.setattr(lake, "_write_by", noted)
+    rows = spark.range(200).coalesce(1).withColumn("p", F.when(F.col("id") > 9, F.col("id") % folders))
+    lake.overwrite_parts(rows, "t", "p")
+    assert seen[0] > 0 and spark.conf.get(setting) == before
+    assert len(lake.parts("t")) == folders + 1
+    assert sorted(r.id for r in lake.read("t").collect()) == list(range(200))
+    assert {r.id for r in lake.read("t", ["__HIVE_DEFAULT_PARTITION__"]).collect()} == set(range(10))
+    assert {r.id % folders for r in lake.read("t", ["1"]).collect()} == {1}
+
+
 def test_a_reader_sees_one_version_or_the_next(spark, monkeypatch):
     lake, seen = Lake.fresh(spark), []
     lake.overwrite(spark.range(3), "t")
