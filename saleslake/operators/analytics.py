@@ -247,26 +247,49 @@ def category_loyalty(silver: DataFrame, min_purchases: int = 2) -> DataFrame:
     )
 
 
-def _kpi_measures() -> list[Column]:
+def _kpi_measures(unique_customers: Column) -> list[Column]:
+    """KPIs from the rows of ``_buyers``, with the types that sums of single sales have."""
+
+    def total(c: str, kind: str) -> Column:
+        return F.sum(c).cast(kind)
+
     return [
-        F.count(F.lit(1)).alias("value_int"),
-        _sum_money("total_amount").alias("total_sales"),
-        _sum_money("net_sales_amount").alias("net_sales"),
-        _mean("net_sales_amount").alias("avg_transaction"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        _sum_money("discount_amount").alias("total_discount"),
-        _rate_pct_mean().alias("avg_discount_rate_pct"),
+        F.coalesce(F.sum("sales"), F.lit(0)).alias("value_int"),
+        total("gross", AMOUNT_TYPE).alias("total_sales"),
+        total("net", AMOUNT_TYPE).alias("net_sales"),
+        half_up_mean(total("net", "decimal(28,2)"), F.sum("net_count")).alias("avg_transaction"),
+        unique_customers.alias("unique_customers"),
+        total("discount", AMOUNT_TYPE).alias("total_discount"),
+        half_up_mean(total("rate", "decimal(19,4)") * F.lit(100), F.sum("rate_count")).alias("avg_discount_rate_pct"),
     ]
 
 
+def _buyers(silver: DataFrame) -> DataFrame:
+    """Counts and sums of each customer in each region; the NULL customer is one of them."""
+    return silver.groupBy("region", "customer_id").agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.sum("total_amount").alias("gross"),
+        F.sum("net_sales_amount").alias("net"),
+        F.count("net_sales_amount").alias("net_count"),
+        F.sum("discount_amount").alias("discount"),
+        F.sum("discount_rate").alias("rate"),
+        F.count("discount_rate").alias("rate_count"),
+    )
+
+
 def kpi_summary(silver: DataFrame, limit: int = 3) -> DataFrame:
     """Overall and per-region KPI rows ranked together by net; the top ``limit``.
 
     The overall row competes with the regions rather than being pinned. Ties
     go to ``metric_category`` ascending; a NULL region has a NULL label.
+    Both kinds of rows come from the same sums by region and customer, so Silver is
+    read and shuffled once.
     """
-    overall = silver.agg(*_kpi_measures()).select(F.lit("Overall KPI").alias("metric_category"), "*")
-    regions = silver.groupBy("region").agg(*_kpi_measures()).select(
+    buyers = _buyers(silver)
+    overall = buyers.agg(*_kpi_measures(F.count_distinct("customer_id"))).select(
+        F.lit("Overall KPI").alias("metric_category"), "*"
+    )
+    regions = buyers.groupBy("region").agg(*_kpi_measures(F.count("customer_id"))).select(
         F.concat(F.lit("Top Region: "), F.col("region")).alias("metric_category"),
         *[c for c in overall.columns if c != "metric_category"],
     )

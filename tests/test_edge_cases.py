@@ -138,6 +138,23 @@ def test_kpi_ranks_overall_row_with_regions(spark):
     assert out[0].metric_category == "Overall KPI"
 
 
+def test_kpi_counts_customers_of_several_regions_once(spark):
+    rows = [
+        {"region": region, "customer_id": customer, "total_amount": amount, "discount_rate": rate}
+        for region, customer, amount, rate in [
+            ("a", "x", 30.0, 0.0), ("a", "x", 30.0, 0.1), ("a", None, 5.0, None), ("b", "x", 20.0, 0.0),
+            ("b", "y", None, 0.05), (None, "z", 10.0, 0.0), (None, None, 10.0, 0.0),
+        ]
+    ]
+    out = analytics.kpi_summary(silver_of(spark, rows), limit=9).collect()
+    assert [(r.metric_category, r.value_int, r.unique_customers) for r in out] == [
+        ("Overall KPI", 7, 3), ("Top Region: a", 3, 1), ("Top Region: b", 2, 2), (None, 2, 1),
+    ]
+    assert [r.total_sales for r in out] == [Decimal(x) for x in ("105.00", "65.00", "20.00", "20.00")]
+    assert [r.avg_transaction for r in out] == [Decimal(x) for x in ("19.40", "28.50", "20.00", "10.00")]
+    assert [r.avg_discount_rate_pct for r in out] == [Decimal(x) for x in ("2.50", "5.00", "2.50", "0.00")]
+
+
 def test_empty_input(spark):
     s = silver_of(spark, [{}]).limit(0)
     kpi = analytics.kpi_summary(s).collect()

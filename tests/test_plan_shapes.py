@@ -29,6 +29,13 @@ def test_quality_report_scans_once(spark, small):
     assert _plan(jobs.quality_report(spark, small)).count("FileScan parquet") == 1
 
 
+def test_kpi_summary_reads_and_shuffles_transactions_once(spark, small):
+    kpi = jobs.kpi_summary(spark, small)
+    kpi.collect()
+    ran = _plan(kpi).split("Initial Plan")[0]
+    assert ran.count("FileScan parquet") == 1 and "ReusedExchange" in ran
+
+
 def test_reports_over_transactions_use_no_window(spark, small):
     s = jobs.silver(spark, small)
     for df in [
